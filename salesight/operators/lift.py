@@ -39,7 +39,7 @@ def weekly_totals_with_features(sales: DataFrame, features: DataFrame,
     return totals.select("store", "date", "total_sales").join(feats, ["store", "date"])
 
 
-def _lift_components(sales: DataFrame, features: DataFrame, x: str) -> DataFrame:
+def _lift_components(weekly: DataFrame, features: DataFrame, x: str) -> DataFrame:
     """store, baseline, high, high_rows for one covariate.
 
     ``high`` marks joined rows whose covariate is strictly above the store mean,
@@ -50,8 +50,7 @@ def _lift_components(sales: DataFrame, features: DataFrame, x: str) -> DataFrame
                .select("store", "date", exact(x).alias("x"))
                .join(store_covariate_mean(features, x), "store")
                .select("store", "date", F.coalesce(F.col("x") > F.col("mean_x"), F.lit(False)).alias("high")))
-    totals = (weekly_totals(sales)
-              .where(F.col("store").isNotNull() & F.col("date").isNotNull())
+    totals = (weekly.where(F.col("store").isNotNull() & F.col("date").isNotNull())
               .select("store", "date", "total_sales"))
     joined = totals.join(flagged, ["store", "date"])
     return joined.groupBy("store").agg(
@@ -63,7 +62,11 @@ def _lift_components(sales: DataFrame, features: DataFrame, x: str) -> DataFrame
 
 def covariate_lift_raw(sales: DataFrame, features: DataFrame, x: str) -> DataFrame:
     """store, lift (unrounded) for every store with at least one high joined row."""
-    return (_lift_components(sales, features, x)
+    return covariate_lift_from_weekly(weekly_totals(sales), features, x)
+
+
+def covariate_lift_from_weekly(weekly: DataFrame, features: DataFrame, x: str) -> DataFrame:
+    return (_lift_components(weekly, features, x)
             .where(F.col("treated_rows") > 0)
             .select("store", percent_change("treated", "baseline").alias("lift")))
 
@@ -114,7 +117,10 @@ def holiday_lift_raw(sales: DataFrame, key: str = "store") -> DataFrame:
     The holiday flag is applied per department row before summing, so a week
     with mixed flags contributes only its flagged rows. One pass over sales.
     """
-    weekly = weekly_totals(sales, key=key)
+    return holiday_lift_from_weekly(weekly_totals(sales, key=key), key)
+
+
+def holiday_lift_from_weekly(weekly: DataFrame, key: str = "store") -> DataFrame:
     per_key = (weekly.where(F.col(key).isNotNull())
                .groupBy(key)
                .agg(F.avg("total_sales").alias("baseline"),

@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 
 from ..functions import round_half_up
 from ..functions.metrics import MONEY_PLACES
+from .weekly import weekly_totals
 
-# Money is added as exact decimals (from each amount's shortest text), so a mean
-# that lies exactly on a half cent rounds up whatever order the cluster adds the
-# amounts in, and equal averages stay equal across runs and partitionings.
-EXACT_MONEY = "decimal(38,10)"
+
+def exact_store_means_from_weekly(weekly: DataFrame) -> DataFrame:
+    """Per store value (NULL included), from store-week totals: exact decimal
+    mean of its non-NULL weekly totals (``mean_exact``) and exact sum of its
+    sales (``total_exact``)."""
+    return weekly.groupBy("store").agg(F.avg("total_exact").alias("mean_exact"),
+                                       F.sum("total_exact").alias("total_exact"))
 
 
 def exact_store_means(sales: DataFrame) -> DataFrame:
-    """Per store value (NULL included): exact decimal mean of its non-NULL
-    weekly totals (``mean_exact``) and exact sum of its sales (``total_exact``)."""
-    weekly = (sales.groupBy("store", "date")
-              .agg(F.sum(F.col("weekly_sales").cast(EXACT_MONEY)).alias("t")))
-    return weekly.groupBy("store").agg(F.avg("t").alias("mean_exact"),
-                                       F.sum("t").alias("total_exact"))
+    return exact_store_means_from_weekly(weekly_totals(sales))
 
 
 def store_means(sales: DataFrame) -> DataFrame:
@@ -35,17 +34,25 @@ def store_means(sales: DataFrame) -> DataFrame:
         F.col("total_exact").cast("double").alias("store_total"))
 
 
+def store_average_from_weekly(weekly: DataFrame) -> DataFrame:
+    return exact_store_means_from_weekly(weekly).select(
+        "store", round_half_up("mean_exact", MONEY_PLACES).cast("double").alias("avg_sales"))
+
+
 def store_average_sales(sales: DataFrame) -> DataFrame:
     """Mean weekly store sales per store, rounded half up to cents.
 
     Departments are summed per store and week text first; the NULL store is its
     own row. Columns: store, avg_sales.
     """
-    return exact_store_means(sales).select(
-        "store", round_half_up("mean_exact", MONEY_PLACES).cast("double").alias("avg_sales"))
+    return store_average_from_weekly(weekly_totals(sales))
 
 
 def store_extremes(sales: DataFrame) -> DataFrame:
+    return extremes_of_averages(store_average_sales(sales))
+
+
+def extremes_of_averages(averages: DataFrame) -> DataFrame:
     """Best and worst stores by rounded average, every tie kept.
 
     With m stores tied at the top and n at the bottom the result has m x n rows;
@@ -53,7 +60,6 @@ def store_extremes(sales: DataFrame) -> DataFrame:
     a broadcast join (an ungrouped aggregate is always one row), and the pairing
     only sees the two tie sets, never the whole store list twice.
     """
-    averages = store_average_sales(sales)
     bounds = averages.agg(F.max("avg_sales").alias("hi"), F.min("avg_sales").alias("lo"))
     tied = averages.join(
         F.broadcast(bounds),

@@ -34,8 +34,11 @@ def latest_two_weeks(sales: DataFrame) -> DataFrame:
 
     Unparseable week texts sort after every real date, then by text.
     """
-    weekly = (weekly_totals(sales)
-              .where(F.col("store").isNotNull())
+    return latest_two_from_weekly(weekly_totals(sales))
+
+
+def latest_two_from_weekly(weekly: DataFrame) -> DataFrame:
+    weekly = (weekly.where(F.col("store").isNotNull())
               .select("store", "date", parse_week_date("date").alias("week_date"), "total_sales"))
     order = Window.partitionBy("store").orderBy(F.desc_nulls_last("week_date"),
                                                 F.asc_nulls_last("date"))
@@ -49,7 +52,11 @@ def next_week_forecast(sales: DataFrame) -> DataFrame:
 
     Gaps between the two weeks are ignored; a store with one week is omitted.
     """
-    latest = latest_two_weeks(sales)
+    return next_week_from_weekly(weekly_totals(sales))
+
+
+def next_week_from_weekly(weekly: DataFrame) -> DataFrame:
+    latest = latest_two_from_weekly(weekly)
     this = F.col("recency") == 1
     last = F.col("recency") == 2
     pivoted = latest.groupBy("store").agg(

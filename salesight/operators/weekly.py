@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import parse_week_date
+from ..functions.metrics import EXACT_MONEY
 
 
 def weekly_totals(sales: DataFrame, key: str = "store", period: str = "date",
@@ -19,13 +20,15 @@ def weekly_totals(sales: DataFrame, key: str = "store", period: str = "date",
     """One row per (key, period text), NULL key and NULL period forming groups.
 
     Columns: key, period, ``total_sales`` (NULL sales skipped, NULL if all NULL),
-    ``rows``, ``holiday_sales`` (the same sum over rows whose flag is true) and
-    ``holiday_rows``. Unused columns are pruned by the optimizer.
+    ``total_exact`` (the same sum in exact decimal), ``rows``, ``holiday_sales``
+    (the sum over rows whose flag is true) and ``holiday_rows``. Columns a
+    caller does not use are pruned by the optimizer and never computed.
     """
     v = F.col(measure)
     is_flagged = F.col(flag) == F.lit(True)
     return sales.groupBy(key, period).agg(
         F.sum(v).alias("total_sales"),
+        F.sum(v.cast(EXACT_MONEY)).alias("total_exact"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(is_flagged, v)).alias("holiday_sales"),
         F.count(F.when(is_flagged, F.lit(1))).alias("holiday_rows"),

@@ -17,6 +17,7 @@ from ..sources.landing import (landing_parse_errors as _landing_parse_errors,
                                scan_sales_file as _scan_sales_file,
                                scan_stores_file as _scan_stores_file)
 from ..sources.tables import TableSet
+from .maintenance import adhoc_select as _adhoc_select
 
 
 def _t(spark: SparkSession, base_dir: str) -> TableSet:
@@ -297,3 +298,23 @@ def store_sales_sample(spark: SparkSession, base_dir: str, fraction: float = 0.0
 def store_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return stats.store_clusters(t.sales, t.stores)
+
+
+# Ad-hoc SQL over the four warehouse tables.
+
+WAREHOUSE_VIEWS = ("dept_weekly", "store_features", "stores", "accounts")
+
+EXAMPLE_ADHOC_SELECT = """
+SELECT s.store, s.type, count(d.dept) AS dept_rows, sum(d.weekly_sales) AS total_sales
+FROM stores s LEFT JOIN dept_weekly d ON d.store = s.store
+GROUP BY s.store, s.type
+"""
+
+
+def adhoc_select(spark: SparkSession, base_dir: str, statement: str = EXAMPLE_ADHOC_SELECT,
+                 args: dict | None = None) -> DataFrame:
+    """Run a SELECT over the tables of ``base_dir``, each visible under its name."""
+    t = _t(spark, base_dir)
+    for name in WAREHOUSE_VIEWS:
+        t[name].createOrReplaceTempView(name)
+    return _adhoc_select(spark, statement, args)
