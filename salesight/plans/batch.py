@@ -295,6 +295,12 @@ def store_sales_sample(spark: SparkSession, base_dir: str, fraction: float = 0.0
     return approx.store_sales_sample(_t(spark, base_dir).sales, fraction, seed)
 
 
+def weekly_sales_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..operators import forecast_model
+    t = _t(spark, base_dir)
+    return forecast_model.weekly_sales_forecast_model(t.sales, t.features, t.stores)
+
+
 def store_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return stats.store_clusters(t.sales, t.stores)

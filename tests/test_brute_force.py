@@ -160,3 +160,17 @@ def test_store_clusters_assign_every_profiled_store(spark):
         .select("store").distinct().count()
     assert len(got) == stores == got["store"].nunique()
     assert got["segment"].between(0, 3).all()
+
+
+def test_forecast_model_beats_naive_on_held_out_weeks(spark):
+    # The largest folder: at sf0.01 the eight held-out weeks hold under 200
+    # store-weeks, too few to rank two forecasts reliably.
+    from salesight.operators import forecast_model
+    from salesight.sources.tables import TableSet
+    t = TableSet(spark, data_dir("sf0.1"))
+    acc = forecast_model.holdout_accuracy(t.sales, t.features, t.stores).toPandas()
+    assert len(acc) == len(forecast_model.HORIZONS)
+    weights = acc["rows"]
+    assert (acc["model_wape"] * weights).sum() < (acc["naive_wape"] * weights).sum()
+    out = batch.weekly_sales_forecast_model(spark, data_dir("sf0.01")).toPandas()
+    assert out.groupby("store")["horizon"].nunique().eq(len(forecast_model.HORIZONS)).all()
