@@ -4,10 +4,10 @@ from .dates import DAY_FIRST_PATTERN, format_week_date, parse_week_date
 from .metrics import exact, linear_step, percent_change, round_half_up
 from .parsing import (null_if_missing, parse_boolean, parse_double, parse_int,
                       parse_long)
-from .records import split_record, typed_record
+from .records import split_record, typed_record, with_typed_record
 
 __all__ = [
     "DAY_FIRST_PATTERN", "exact", "format_week_date", "linear_step", "null_if_missing",
     "parse_boolean", "parse_double", "parse_int", "parse_long", "parse_week_date",
-    "percent_change", "round_half_up", "split_record", "typed_record",
+    "percent_change", "round_half_up", "split_record", "typed_record", "with_typed_record",
 ]
