@@ -7,6 +7,8 @@ and tests, and pins the settings the reports rely on (UTC, adaptive execution).
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,11 +66,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The session's checkpoint folder; one is set only where the session names none.
+
+    On one machine that is ``fallback`` or else a new temporary folder. A cluster
+    without the setting is an error, as its executors share no local folder.
+    """
     try:
         return checkpoint_root(spark)
     except ValueError:
+        if fallback is None:
+            if not re.match(r"local(\[|$)", spark.sparkContext.master):
+                raise
+            fallback = tempfile.mkdtemp(prefix="salesight-")
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback.rstrip("/")
 
