@@ -19,7 +19,10 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal: the line without outer blanks, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(BLANKS)), string.ascii_uppercase, string.ascii_lowercase)
+    line = F.btrim(line, F.lit(BLANKS))
+    # On plain ASCII, lower() folds the same letters and is several times faster.
+    return (F.when(F.octet_length(line) == F.char_length(line), F.lower(line))
+            .otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase)))
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_documents: int = 1) -> DataFrame:
@@ -53,7 +56,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_documents: int
                .groupBy(F.col("doc_id").alias("in_doc"), F.col("version").alias("in_version"))
                .agg(F.sort_array(F.collect_set("pos")).alias("drops")))
 
-    docs = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("in_doc"))
+    # Position lists are small beside the texts: hashing them spares sorting the texts.
+    docs = docs.join(dropped.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("in_doc"))
                      & (F.xxhash64("text") == F.col("in_version")), "left")
     docs = docs.select("doc_id", "text", "drops", F.split("text", "\n").alias("lines"))
     return docs.select(
