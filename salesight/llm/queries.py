@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.llm.line_dedup import drop_repeated_lines
 from salesight.llm.mixing import cyclic_weights, mix_plan
+from salesight.llm.quality_classifier import score_documents
+from salesight.llm.quality_rules import judge_documents
+from salesight.llm.token_codec import read_tokens, write_tokens
+from salesight.session import ensure_checkpoint_dir, new_run_id
 from salesight.sources.tables import read_table
 
 
@@ -22,3 +28,28 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     plan = mix_plan(read_table(spark, folder, "documents"), cyclic_weights((5, 2, 1)))
     return plan.select("doc_id", "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_table(docs: DataFrame) -> DataFrame:
+    """Per document, read back from a freshly written token table: where its ids start, how
+    many there are and their checksum."""
+    spark = docs.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/tokens-{new_run_id()}"
+    write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=2)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written in document order and read back."""
+    return token_table(read_table(spark, folder, "documents"))
+
+
+def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of all documents, and which of them the fitted rules keep."""
+    return judge_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).drop("anomaly")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality score of all documents; from 0.7 on a document counts as good."""
+    scored = score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
