@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesight.llm.decontamination import find_leaks
 from salesight.llm.line_dedup import drop_repeated_lines
 from salesight.llm.mixing import cyclic_weights, mix_plan
 from salesight.llm.quality_classifier import score_documents
@@ -53,3 +54,11 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learned quality score of all documents; from 0.7 on a document counts as good."""
     scored = score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, those in benchmark passages, and the digest of the items' ids."""
+    leaks = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return leaks.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
