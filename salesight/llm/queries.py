@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesight.llm.decontamination import find_leaks
+from salesight.llm.jaccard_join import similar_groups
 from salesight.llm.line_dedup import drop_repeated_lines
 from salesight.llm.mixing import cyclic_weights, mix_plan
 from salesight.llm.quality_classifier import score_documents
@@ -62,3 +63,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word runs."""
+    return similar_groups(read_table(spark, folder, "documents"), n=4, percent=85)
