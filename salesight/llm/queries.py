@@ -13,6 +13,7 @@ from salesight.llm.line_dedup import drop_repeated_lines
 from salesight.llm.mixing import cyclic_weights, mix_plan
 from salesight.llm.quality_classifier import score_documents
 from salesight.llm.quality_rules import judge_documents
+from salesight.llm.suffix_dedup import drop_repeated_strings
 from salesight.llm.token_codec import read_tokens, write_tokens
 from salesight.session import ensure_checkpoint_dir, new_run_id
 from salesight.sources.tables import read_table
@@ -68,3 +69,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word runs."""
     return similar_groups(read_table(spark, folder, "documents"), n=4, percent=85)
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: bytes removed as repeats of 100 bytes or more, and the digest of the rest."""
+    kept = drop_repeated_strings(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
