@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,6 +193,31 @@ def fit_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> Fi
     return calibrate(np.array(sample["shares"].tolist()), good) if good.any() else None
 
 
+def accepted_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> DataFrame:
+    """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns as they are."""
+    fitted = fit_rules(docs, labels, sample_size)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            if batch.num_rows:
+                _, failed, anomaly = _judged(batch.column("text").to_pylist(), fitted, codes)
+                yield batch.filter(pa.array(~failed & (anomaly <= 1)))
+
+    return docs.mapInArrow(accept, docs.schema)
+
+
+def _judged(texts: list[str | None], fitted: FittedRules | None,
+            codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts, failure of the fixed limits and anomaly of each text."""
+    both = [rule_statistics(text, codes) for text in texts]
+    counts = np.array([b[0] for b in both])
+    anomaly = np.zeros(len(texts))
+    if fitted:
+        anomaly = (fitted.scores(np.array([b[1] for b in both])) / fitted.limits).max(axis=1)
+    return counts, base_failed(counts), anomaly
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> DataFrame:
     """Rule counts and the verdict per document.
 
@@ -206,12 +232,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 4000)
         for batch in batches:
             if not len(batch):
                 continue
-            both = [rule_statistics(text, codes) for text in batch["text"]]
-            counts = np.array([b[0] for b in both])
-            failed = base_failed(counts)
-            anomaly = np.zeros(len(batch))
-            if fitted:
-                anomaly = (fitted.scores(np.array([b[1] for b in both])) / fitted.limits).max(axis=1)
+            counts, failed, anomaly = _judged(batch["text"].tolist(), fitted, codes)
             out = pd.DataFrame(counts, columns=BASE_COLUMNS)
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out.assign(base_failed=failed, anomaly=anomaly, kept=~failed & (anomaly <= 1))

@@ -13,6 +13,7 @@ from salesight.llm.line_dedup import drop_repeated_lines
 from salesight.llm.mixing import cyclic_weights, mix_plan
 from salesight.llm.quality_classifier import score_documents
 from salesight.llm.quality_rules import judge_documents
+from salesight.llm.site_style_tree import extract_main_text
 from salesight.llm.suffix_dedup import drop_repeated_strings
 from salesight.llm.token_codec import read_tokens, write_tokens
 from salesight.session import ensure_checkpoint_dir, new_run_id
@@ -75,3 +76,9 @@ def documents_without_repeated_strings(spark: SparkSession, folder: str) -> Data
     """Per document: bytes removed as repeats of 100 bytes or more, and the digest of the rest."""
     kept = drop_repeated_strings(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
