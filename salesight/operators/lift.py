@@ -189,16 +189,12 @@ def store_covariate_means(features: DataFrame) -> DataFrame:
 def _covariate_lift_sql(x: str) -> str:
     # Exact threshold: compare decimals made from each value's shortest text.
     return f"""
-with w as (select store, date, sum(weekly_sales) as t from dept_weekly group by store, date),
-f as (select store, date, cast(cast({x} as varchar) as decimal(38,18)) as x from store_features
-      where store is not null),
-j as (select w.store, w.t, f.x from w join f on w.store = f.store and w.date = f.date),
-base as (select store, avg(t) as avg_sales from j group by store),
-mx as (select store, sum(x) as sx, count(x) as nx from f group by store),
-hi as (select j.store, avg(j.t) as avg_high from j join mx on j.store = mx.store
-       where j.x * mx.nx > mx.sx group by j.store),
-l as (select base.store, (hi.avg_high / nullif(base.avg_sales, 0) - 1) * 100 as lift
-      from base join hi on base.store = hi.store)
+with weekly as (select store, date, sum(weekly_sales) as total from dept_weekly group by all),
+exact as (select store, date, try_cast({x}::varchar as decimal(38,18)) as x from store_features),
+marked as (select store, date, x * count(x) over per_store > sum(x) over per_store as above
+           from exact window per_store as (partition by store)),
+l as (select store, 100 * (avg(total) filter (where above) / nullif(avg(total), 0) - 1) as lift
+      from marked join weekly using (store, date) group by store having bool_or(above))
 """
 
 
@@ -220,30 +216,21 @@ UNEMPLOYMENT_LIFT_SQL = covariate_lift_sql("unemployment")
 UNEMPLOYMENT_LIFT_SUMMARY_SQL = covariate_lift_summary_sql("unemployment")
 CPI_LIFT_SQL = covariate_lift_sql("cpi")
 
-_HOLIDAY_LIFT_CTE = """
-with w as (select store, date, sum(weekly_sales) as t from dept_weekly group by store, date),
-a as (select store, avg(t) as avg_sales from w where store is not null group by store),
-hw as (select store, date, sum(weekly_sales) as t from dept_weekly where is_holiday
-       group by store, date),
-h as (select store, avg(t) as hldy_sales from hw group by store),
-l as (select a.store, (h.hldy_sales / nullif(a.avg_sales, 0) - 1) * 100 as lift
-      from a join h on a.store = h.store)
+def _holiday_lift_sql(key: str) -> str:
+    return f"""
+with weekly as (select {key}, date, sum(weekly_sales) as total, bool_or(is_holiday) as has_holiday,
+                       sum(weekly_sales) filter (where is_holiday) as holiday_total
+                from dept_weekly where {key} is not null group by all),
+l as (select {key}, 100 * (avg(holiday_total) / nullif(avg(total), 0) - 1) as lift
+      from weekly group by {key} having bool_or(has_holiday))
 """
 
-HOLIDAY_LIFT_SQL = _HOLIDAY_LIFT_CTE + "select store, round(lift, 6) as percent_change from l"
-HOLIDAY_LIFT_SUMMARY_SQL = _HOLIDAY_LIFT_CTE + (
+
+HOLIDAY_LIFT_SQL = _holiday_lift_sql("store") + "select store, round(lift, 6) as percent_change from l"
+HOLIDAY_LIFT_SUMMARY_SQL = _holiday_lift_sql("store") + (
     "select round(max(lift), 6) as max_change, round(min(lift), 6) as min_change, "
     "round(avg(lift), 6) as average_change from l")
-
-DEPT_HOLIDAY_LIFT_SQL = """
-with w as (select dept, date, sum(weekly_sales) as t from dept_weekly group by dept, date),
-a as (select dept, avg(t) as avg_sales from w where dept is not null group by dept),
-hw as (select dept, date, sum(weekly_sales) as t from dept_weekly where is_holiday
-       group by dept, date),
-h as (select dept, avg(t) as hldy_sales from hw group by dept)
-select a.dept, round((h.hldy_sales / nullif(a.avg_sales, 0) - 1) * 100, 6) as percent_change
-from a join h on a.dept = h.dept
-"""
+DEPT_HOLIDAY_LIFT_SQL = _holiday_lift_sql("dept") + "select dept, round(lift, 6) as percent_change from l"
 
 MARKDOWN_LIFT_SQL = """
 with w as (select store, date, sum(weekly_sales) as t from dept_weekly group by store, date),

@@ -17,9 +17,13 @@ from .weekly import weekly_totals
 def exact_store_means_from_weekly(weekly: DataFrame) -> DataFrame:
     """Per store value (NULL included), from store-week totals: exact decimal
     mean of its non-NULL weekly totals (``mean_exact``) and exact sum of its
-    sales (``total_exact``)."""
-    return weekly.groupBy("store").agg(F.avg("total_exact").alias("mean_exact"),
-                                       F.sum("total_exact").alias("total_exact"))
+    sales (``total_exact``). Both are NULL for a store with an amount too large
+    for the decimal; ``mean_plain`` and ``total_plain`` are doubles and always set."""
+    fits = F.count("total_exact") == F.count("total_sales")
+    return weekly.groupBy("store").agg(
+        F.when(fits, F.avg("total_exact")).alias("mean_exact"),
+        F.when(fits, F.sum("total_exact")).alias("total_exact"),
+        F.avg("total_sales").alias("mean_plain"), F.sum("total_sales").alias("total_plain"))
 
 
 def exact_store_means(sales: DataFrame) -> DataFrame:
@@ -30,13 +34,14 @@ def store_means(sales: DataFrame) -> DataFrame:
     """Per store value (NULL included): unrounded mean of its non-NULL weekly
     totals (``mean_total``) and the sum of all its sales (``store_total``)."""
     return exact_store_means(sales).select(
-        "store", F.col("mean_exact").cast("double").alias("mean_total"),
-        F.col("total_exact").cast("double").alias("store_total"))
+        "store", F.coalesce(F.col("mean_exact").cast("double"), "mean_plain").alias("mean_total"),
+        F.coalesce(F.col("total_exact").cast("double"), "total_plain").alias("store_total"))
 
 
 def store_average_from_weekly(weekly: DataFrame) -> DataFrame:
     return exact_store_means_from_weekly(weekly).select(
-        "store", round_half_up("mean_exact", MONEY_PLACES).cast("double").alias("avg_sales"))
+        "store", F.coalesce(round_half_up("mean_exact", MONEY_PLACES).cast("double"),
+                            round_half_up("mean_plain", MONEY_PLACES)).alias("avg_sales"))
 
 
 def store_average_sales(sales: DataFrame) -> DataFrame:

@@ -247,17 +247,13 @@ from r where rn <= 2
 """
 
 NEXT_WEEK_FORECAST_SQL = f"""
-with {_WEEKLY_DATED},
-r as (select store, week_date, t,
-             row_number() over (partition by store order by week_date desc nulls last,
-                                date asc nulls last) as rn
-      from w where store is not null),
-a as (select * from r where rn = 1),
-b as (select * from r where rn = 2)
-select a.store, round(b.t, 2) as last_week_sales, b.week_date as last_week,
-       round(a.t, 2) as this_week_sales, a.week_date as this_week,
-       round(a.t - b.t + a.t, 2) as next_week_sales
-from a join b on a.store = b.store
+with {_WEEKLY_DATED}
+select store, round(lead(t) over newest, 2) as last_week_sales, lead(week_date) over newest as last_week,
+       round(t, 2) as this_week_sales, week_date as this_week,
+       round(2 * t - lead(t) over newest, 2) as next_week_sales
+from w where store is not null
+window newest as (partition by store order by week_date desc nulls last, date asc nulls last)
+qualify row_number() over newest = 1 and count(*) over (partition by store) > 1
 """
 
 ROLLING_FOUR_WEEK_AVERAGE_SQL = f"""

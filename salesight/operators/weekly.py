@@ -20,7 +20,7 @@ def weekly_totals(sales: DataFrame, key: str = "store", period: str = "date",
     """One row per (key, period text), NULL key and NULL period forming groups.
 
     Columns: key, period, ``total_sales`` (NULL sales skipped, NULL if all NULL),
-    ``total_exact`` (the same sum in exact decimal), ``rows``, ``holiday_sales``
+    ``total_exact`` (the same sum in exact decimal, NULL if a value is too large), ``rows``, ``holiday_sales``
     (the sum over rows whose flag is true) and ``holiday_rows``. Columns a
     caller does not use are pruned by the optimizer and never computed.
     """
@@ -28,7 +28,8 @@ def weekly_totals(sales: DataFrame, key: str = "store", period: str = "date",
     is_flagged = F.col(flag) == F.lit(True)
     return sales.groupBy(key, period).agg(
         F.sum(v).alias("total_sales"),
-        F.sum(v.cast(EXACT_MONEY)).alias("total_exact"),
+        # NULL where an amount is too large for the decimal; readers then use total_sales.
+        F.when(F.count(v.try_cast(EXACT_MONEY)) == F.count(v), F.sum(v.try_cast(EXACT_MONEY))).alias("total_exact"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(is_flagged, v)).alias("holiday_sales"),
         F.count(F.when(is_flagged, F.lit(1))).alias("holiday_rows"),

@@ -1,8 +1,8 @@
 """Continuous account creation from a stream of account requests.
 
-Same exactly-once scheme as the record feed: redelivered requests are dropped
-by id within a watermark on the request time, and every micro-batch overwrites
-its own batch folder, so a replay after a restart never adds an account twice.
+Same exactly-once scheme as the record feed: a ledger of request ids keeps redelivered
+requests out, however late, and every micro-batch overwrites its own batch folder, so a
+replay after a restart never adds an account twice.
 """
 
 from __future__ import annotations
@@ -14,20 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.accounts import new_account_rows, request_outcomes
 from .feed import _start, batch_writer
 
-DEFAULT_REDELIVERY_WINDOW = "7 days"
-
-
 def start_account_requests(requests_stream: DataFrame, outcomes_path: str, accounts_path: str,
-                           checkpoint: str, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
-                           available_now: bool = False) -> StreamingQuery:
+                           checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Write each request's outcome to ``outcomes_path`` and accepted requests,
     as non-administrator accounts rows, to ``accounts_path``."""
-    deduped = (requests_stream.withWatermark("requested_at", redelivery_window)
-               .dropDuplicatesWithinWatermark(["request_id"]))
-    outcomes = request_outcomes(deduped)
     writer = batch_writer({
-        "outcomes": (outcomes_path, lambda b: b.select("request_id", "login", "accepted")),
-        "accounts": (accounts_path, lambda b: new_account_rows(b).select(
+        "outcomes": (outcomes_path, lambda b: request_outcomes(b).select("request_id", "login", "accepted")),
+        "accounts": (accounts_path, lambda b: new_account_rows(request_outcomes(b)).select(
             "login", "token", F.col("is_admin").cast("boolean"))),
-    })
-    return _start(outcomes, writer, checkpoint, "account_requests", available_now)
+    }, checkpoint, ("request_id", "requested_at"))
+    return _start(requests_stream, writer, checkpoint, "account_requests", available_now)

@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 
+from salesight.operators import stats
 from salesight.functions import parse_double, parse_long, parse_week_date, typed_record
 from salesight.operators import lift, stores, timeseries
 from salesight.schemas import FEATURES, SALES
@@ -147,3 +148,29 @@ def test_no_python_udf_in_report_plans(spark):
             df.explain()
         plan = buf.getvalue()
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_constant_covariate_has_no_correlation(spark):
+    sales = spark.createDataFrame([(1, 1, f"0{d}/01/2021", float(d), False) for d in range(1, 5)],
+                                  "store long, dept int, date string, weekly_sales double, is_holiday boolean")
+    features = spark.createDataFrame([(1, f"0{d}/01/2021", 50.0, 2.0 * d, None, None, False) for d in range(1, 5)],
+                                     "store long, date string, temperature double, fuel_price double, cpi double, "
+                                     "unemployment double, is_holiday boolean")
+    row = stats.covariate_correlation(sales, features).first()
+    assert row.corr_temperature is None and row.corr_unemployment is None
+    assert abs(row.corr_fuel_price - 1) < 1e-9
+
+
+def test_store_whose_sales_cancel_out_has_a_profile(spark):
+    sales = spark.createDataFrame([(1, 1, "01/01/2021", 5.0, False), (1, 1, "08/01/2021", -5.0, True)],
+                                  "store long, dept int, date string, weekly_sales double, is_holiday boolean")
+    master = spark.createDataFrame([(1, "A", 10)], "store long, type string, size long")
+    row = stats.store_profiles(sales, master).first()
+    assert (row.variability, row.holiday_ratio) == (0.0, 1.0)
+
+
+def test_one_huge_amount_leaves_the_other_stores_exact(spark):
+    sales = spark.createDataFrame([(1, 1, "01/01/2021", 2.005, False), (2, 1, "01/01/2021", 1e30, False)],
+                                  "store long, dept int, date string, weekly_sales double, is_holiday boolean")
+    found = {r.store: r.avg_sales for r in stores.store_average_sales(sales).collect()}
+    assert found == {1: 2.01, 2: 1e30}
