@@ -159,7 +159,10 @@ def calibrate(rows: np.ndarray, good: np.ndarray) -> FittedRules:
     readily as junk. Judged one by one, a statistic counts only where it isolates bad rows
     sooner than every good one; its limit lies halfway between the two.
     """
-    forests = [IsolationForest.fit(rows[:, [i]], trees=50, seed=i) for i in range(rows.shape[1])]
+    # Isolation finds what is rare, so bad rows make up a tenth of the forests' rows at most.
+    bad = np.random.default_rng(0).permutation(np.flatnonzero(~good))[:max(1, np.count_nonzero(good) // 9)]
+    mostly_good = rows[np.concatenate([np.flatnonzero(good), bad])]
+    forests = [IsolationForest.fit(mostly_good[:, [i]], trees=50, seed=i) for i in range(rows.shape[1])]
     limits = []
     for i, forest in enumerate(forests):
         scores = forest.scores(rows[:, [i]])
