@@ -30,7 +30,8 @@ from salesight.llm.words import LOWER, WordCodes, gram_codes
 
 #: A packed n-gram has 50 bits of its code and the place of its document in a chunk.
 PLACE_BITS = np.uint64(14)
-CHUNK_ROWS = 1 << 14
+#: Documents packed together; fewer than PLACE_BITS allows, to spare the tasks' memory.
+CHUNK_ROWS = 1 << 12
 #: N-grams in a block of a candidate group; larger groups are split into pairs of blocks.
 BLOCK_GRAMS = 2_000_000
 
@@ -112,7 +113,7 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
         counts = np.frombuffer(b"".join(shared["counts"]), np.uint32)
         # The bucket restores the bits that packing cut off, enough to tell n-grams apart.
         bucket = np.repeat(shared["bucket"].to_numpy(np.uint64), [len(p) // 8 for p in shared["packed"]])
-        places = (packed & np.uint64(CHUNK_ROWS - 1)).astype(np.int64)
+        places = (packed & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
         grams = (packed >> PLACE_BITS) | (bucket << np.uint64(50))
         rank = np.lexsort((grams, counts, places))
         grams, ends = grams[rank], np.cumsum(np.bincount(places, minlength=len(sizes)))

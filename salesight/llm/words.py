@@ -30,7 +30,7 @@ class WordCodes(dict):
     holds ``limit`` words, so it stays bounded whatever the vocabulary.
     """
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 250_000):
         super().__init__()
         self.limit = limit
 
