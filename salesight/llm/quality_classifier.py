@@ -109,12 +109,17 @@ def fit_word_vectors(texts: list[str | None], min_count: int = 5) -> tuple[dict[
         parts = [memory.get(w) or memory.setdefault(w, word_parts(w)) for w in blank_words(text)]
         streams.append(np.array([[rows.setdefault(p, len(rows)) for p in pair] for pair in parts],
                                 np.int64).reshape(-1, 2))
-    counts = np.zeros(len(rows) + 1)
-    index = np.array([index_vector(token) for token in rows] or np.zeros((1, DIMENSIONS)), np.float32)
-    sums = np.zeros((len(rows) + 1, DIMENSIONS), np.float32)
+    counts = sum((np.bincount(stream.ravel(), minlength=len(rows)) for stream in streams), np.zeros(len(rows)))
+    kept = [token for token, row in rows.items() if counts[row] >= min_count]
+    # Rare tokens share row 0 from here on, which keeps the tables small.
+    places = np.zeros(len(rows) + 1, np.int64)
+    places[[rows[token] for token in kept]] = np.arange(1, len(kept) + 1)
+    index = np.array([np.zeros(DIMENSIONS), *map(index_vector, kept)], np.float32)
+    sums = np.zeros_like(index)
     for stream in streams:
         if not len(stream):
             continue
+        stream = places[stream]
         # Sum of the index vectors of both parts of the words up to WINDOW places away.
         around = np.zeros((len(stream), DIMENSIONS), np.float32)
         own = index[stream[:, 0]] + index[stream[:, 1]]
@@ -125,14 +130,11 @@ def fit_word_vectors(texts: list[str | None], min_count: int = 5) -> tuple[dict[
             order = np.argsort(stream[:, part], kind="stable")
             tokens, starts = np.unique(stream[order, part], return_index=True)
             sums[tokens] += np.add.reduceat(around[order], starts)
-            counts += np.bincount(stream[:, part], minlength=len(counts))
-    kept = [(token, row) for token, row in rows.items() if counts[row] >= min_count]
-    vectors = np.zeros((len(kept) + 1, DIMENSIONS), np.float32)
-    for new, (token, row) in enumerate(kept, 1):
-        # The own index vector keeps words apart that stand in the same company.
-        vector = sums[row] / np.linalg.norm(sums[row] + 1e-9) + index_vector(token) / 2
-        vectors[new] = vector / np.linalg.norm(vector + 1e-9)
-    return {token: new for new, (token, _) in enumerate(kept, 1)}, vectors
+    # The own index vector keeps words apart that stand in the same company.
+    vectors = sums / (np.linalg.norm(sums, axis=1, keepdims=True) + 1e-9) + index / 2
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
+    vectors[0] = 0
+    return {token: row for row, token in enumerate(kept, 1)}, vectors
 
 
 def fit_model(texts: list[str | None], labels: np.ndarray, hidden: int = 32, epochs: int = 60,
