@@ -26,3 +26,17 @@ def parse_week_date(text: str | Column) -> Column:
 def format_week_date(d: str | Column) -> Column:
     """The ``dd/MM/yyyy`` text of a DATE."""
     return F.date_format(as_column(d), WEEK_TEXT_FORMAT)
+
+
+def restored_week(text: str | Column) -> Column:
+    """Week text as ``dd/MM/yyyy`` where another spelling of a Friday can be read from it.
+
+    Read in turn as day/month/year, month/day/year and year-month-day; the first real
+    Friday counts. Text without one stays as it is.
+    """
+    t = F.trim(as_column(text))
+    slashed, dashed = t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"), t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    readings = [F.when(slashed, F.try_to_date(t, "d/M/yyyy")), F.when(slashed, F.try_to_date(t, "M/d/yyyy")),
+                F.when(dashed, F.try_to_date(t, "yyyy-MM-dd"))]
+    friday = F.coalesce(*[F.when(F.dayofweek(day) == 6, day) for day in readings])
+    return F.coalesce(format_week_date(friday), as_column(text))

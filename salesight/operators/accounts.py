@@ -26,10 +26,10 @@ def request_outcomes(requests: DataFrame) -> DataFrame:
                            F.coalesce(accepted, F.lit(False)).alias("accepted"))
 
 
-def new_account_rows(outcomes: DataFrame) -> DataFrame:
-    """Accepted requests as accounts rows, never with administrator rights."""
+def new_account_rows(outcomes: DataFrame, *more: str) -> DataFrame:
+    """Accepted requests as accounts rows, never with administrator rights; with the columns ``more``."""
     return outcomes.where(F.col("accepted")).select(
-        "login", "token", F.lit(False).alias("is_admin"))
+        "login", "token", F.lit(False).alias("is_admin"), *more)
 
 
 def remaining_accounts(accounts: DataFrame, removals: DataFrame) -> DataFrame:
@@ -42,6 +42,21 @@ def remaining_accounts(accounts: DataFrame, removals: DataFrame) -> DataFrame:
     return accounts.join(requested, "login", "left_anti").select(*accounts.columns)
 
 
+def accounts_after(accounts: DataFrame, requests: DataFrame, removals: DataFrame) -> DataFrame:
+    """Accounts once all additions and removals took effect in the order of their times.
+
+    A removal deletes the accounts that its login has at that moment; at equal times the
+    addition comes first. So an account stays if it was added after its login's last removal.
+    """
+    times = requests.select("request_id", "requested_at")
+    added = new_account_rows(request_outcomes(requests).join(times, "request_id").select("request_id", "requested_at",
+                                                                                        "login", "token", "accepted"), "requested_at")
+    held = accounts.select("login", "token", "is_admin", F.lit(None).cast("timestamp").alias("requested_at"))
+    last = removals.where(F.col("login").isNotNull()).groupBy("login").agg(F.max("requested_at").alias("removed_at"))
+    stays = F.col("removed_at").isNull() | F.coalesce(F.col("requested_at") > F.col("removed_at"), F.lit(False))
+    return held.unionByName(added).join(last, "login", "left").where(stays).select("login", "token", "is_admin")
+
+
 def accounts_except_login(accounts: DataFrame, login: str) -> DataFrame:
     """Rows whose login is non-NULL and differs from ``login`` exactly."""
     return accounts.where(F.col("login") != F.lit(login))
@@ -115,3 +130,13 @@ DELETE_ACCOUNTS_SQL = """
 select * from accounts a
 where login is null or not exists (select 1 from account_removals r where r.login = a.login)
 """
+
+REPLAY_ACCOUNT_CHANGES_SQL = """
+with r as (select login, max(requested_at) as at from account_removals where login is not null group by login),
+a as (select login, token, is_admin, timestamptz '0001-01-01' as at from accounts
+      union all
+      select login, token, false, requested_at from account_requests
+      where token = token_repeat and (login is null or length(login) <= 255))
+select login, token, is_admin from a
+where not exists (select 1 from r where r.login = a.login and r.at >= a.at)
+"""

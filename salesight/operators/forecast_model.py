@@ -4,8 +4,9 @@ Training rows pair a forecast origin (a store's observed week) with a target
 week ``horizon`` weeks later. Features known at the origin (latest total, mean of
 the last four weeks, the total one year before the target) are combined with
 the covariates published for the target week (the covariate table runs ahead of
-sales) and the store format. The model predicts the target total relative to
-the origin's four-week mean, so one model serves stores of every size. It is a
+sales) and the store format. The model predicts the target total relative to the
+size of the origin's last four totals, whatever their sign, so one model serves
+stores of every size. It is a
 gradient-boosted tree ensemble from Spark ML, trained distributed; every
 feature is built with joins and windows over store-week totals.
 """
@@ -16,11 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import parse_week_date
+from ..session import ensure_checkpoint_dir
 from .stores import normalized_store_type
 from .timeseries import dated_weekly_totals
 
 HORIZONS = (1, 2, 3, 4)
-FEATURE_COLUMNS = ("horizon", "last_ratio", "season_ratio", "temperature", "fuel_price", "cpi",
+OPEN_WEEKS = 4
+FEATURE_COLUMNS = ("horizon", "level_ratio", "last_ratio", "season_ratio", "temperature", "fuel_price", "cpi",
                    "unemployment", "covariates_missing", "holiday", "week_sin", "week_cos")
 MISSING = -1.0e6
 
@@ -32,7 +35,8 @@ def _origins(sales: DataFrame) -> DataFrame:
     frame = Window.partitionBy("store").orderBy(day).rangeBetween(-21, 0)
     return dated.select("store", F.col("week_date").alias("origin"),
                         F.col("total_sales").alias("last_total"),
-                        F.avg("total_sales").over(frame).alias("level"))
+                        F.avg("total_sales").over(frame).alias("level"),
+                        F.greatest(F.avg(F.abs("total_sales")).over(frame), F.lit(1.0)).alias("scale"))
 
 
 def _target_covariates(features: DataFrame) -> DataFrame:
@@ -59,17 +63,17 @@ def forecast_rows(sales: DataFrame, features: DataFrame, stores: DataFrame,
                            F.col("total_sales").alias("season_total"))
     covs = _target_covariates(features).withColumnRenamed("week_date", "target_week")
     kinds = stores.select("store", normalized_store_type().alias("store_type"))
-    level = F.col("level")
+    scale = F.col("scale")
     week_angle = F.weekofyear("target_week") * F.lit(2 * 3.141592653589793 / 52.0)
     return (rows.join(target, ["store", "target_week"], "left")
             .join(season, ["store", "target_week"], "left")
             .join(covs, ["store", "target_week"], "left")
             .join(kinds, "store", "left")
-            .where(level.isNotNull() & (level > 0))
-            .select("store", "origin", "target_week", "horizon", "level", "target_total",
+            .select("store", "origin", "target_week", "horizon", "level", "scale", "target_total",
                     F.coalesce("store_type", F.lit("UNKNOWN")).alias("store_type"),
-                    (F.col("last_total") / level).alias("last_ratio"),
-                    F.coalesce(F.col("season_total") / level, F.lit(1.0)).alias("season_ratio"),
+                    (F.col("level") / scale).alias("level_ratio"),
+                    (F.col("last_total") / scale).alias("last_ratio"),
+                    (F.coalesce("season_total", "level") / scale).alias("season_ratio"),
                     # Trees split on a sentinel below any real value for a
                     # covariate not yet published, with an explicit flag beside it.
                     *[F.coalesce(c, F.lit(MISSING)).alias(c)
@@ -79,7 +83,7 @@ def forecast_rows(sales: DataFrame, features: DataFrame, stores: DataFrame,
                     .otherwise(0.0).alias("covariates_missing"),
                     F.coalesce("holiday", F.lit(0.0)).alias("holiday"),
                     F.sin(week_angle).alias("week_sin"), F.cos(week_angle).alias("week_cos"),
-                    (F.col("target_total") / level).alias("label")))
+                    (F.col("target_total") / scale).alias("label")))
 
 
 def _pipeline(seed: int):
@@ -117,7 +121,7 @@ def holdout_accuracy(sales: DataFrame, features: DataFrame, stores: DataFrame,
     train = tagged.where(~F.col("held_out") & (F.col("origin") <= F.date_sub("last", 7 * holdout_weeks)))
     test = tagged.where(F.col("held_out") & (F.col("origin") <= F.date_sub("last", 7 * holdout_weeks)))
     model = _pipeline(seed).fit(train)
-    scored = model.transform(test).withColumn("forecast", F.col("prediction") * F.col("level"))
+    scored = model.transform(test).withColumn("forecast", F.col("prediction") * F.col("scale"))
     err = F.abs(F.col("target_total") - F.col("forecast"))
     naive = F.abs(F.col("target_total") - F.col("level"))
     return scored.groupBy("horizon").agg(
@@ -128,13 +132,20 @@ def holdout_accuracy(sales: DataFrame, features: DataFrame, stores: DataFrame,
 
 def weekly_sales_forecast_model(sales: DataFrame, features: DataFrame, stores: DataFrame,
                                 seed: int = 17) -> DataFrame:
-    """Train on all observed history, then forecast each store's next weeks
-    from its latest observed week: store, horizon, forecast_week, forecast_sales."""
-    rows = forecast_rows(sales, features, stores)
+    """Train on all observed history, then forecast each open store's next weeks
+    from its latest observed week: store, horizon, forecast_week, forecast_sales.
+
+    Open are stores with sales in the last ``OPEN_WEEKS`` weeks of the chain's history.
+    The department table is summed once, into a stored table of all training rows.
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    rows = forecast_rows(sales, features, stores).checkpoint()
     model = fit_forecast_model(rows, seed)
-    latest = rows.groupBy("store").agg(F.max("origin").alias("origin"))
+    last = rows.agg(F.max("origin")).first()[0]
+    latest = (rows.groupBy("store").agg(F.max("origin").alias("origin"))
+              .where(F.col("origin") > F.date_sub(F.lit(last), 7 * OPEN_WEEKS)))
     future = rows.join(latest, ["store", "origin"])
     return (model.transform(future)
             .select("store", F.col("horizon").cast("int").alias("horizon"),
                     F.col("target_week").alias("forecast_week"),
-                    (F.col("prediction") * F.col("level")).alias("forecast_sales")))
+                    (F.col("prediction") * F.col("scale")).alias("forecast_sales")))

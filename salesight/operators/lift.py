@@ -2,9 +2,9 @@
 temperature, high unemployment, high CPI, promotional markdowns or holidays.
 
 A lift is ``(treated mean / baseline mean - 1) * 100`` per store, where both means
-are over store-week totals. Each covariate report reads sales and features once
-each through an aggregation, and joins per store-week rows only: the department
-table is summed before any join.
+are over store-week totals. Each covariate report reads the sales once and the much
+smaller features twice, for the stores' means and for the weeks. It joins per store-week
+rows only: the department table is summed before any join.
 """
 
 from __future__ import annotations
@@ -39,36 +39,37 @@ def weekly_totals_with_features(sales: DataFrame, features: DataFrame,
     return totals.select("store", "date", "total_sales").join(feats, ["store", "date"])
 
 
-def _lift_components(weekly: DataFrame, features: DataFrame, x: str) -> DataFrame:
-    """store, baseline, high, high_rows for one covariate.
+def covariate_lifts(weekly: DataFrame, features: DataFrame, covariates: tuple[str, ...]) -> DataFrame:
+    """Per store and covariate ``x``: ``lift_x`` (unrounded) and ``rows_x``, its high joined rows.
 
-    ``high`` marks joined rows whose covariate is strictly above the store mean,
-    compared exactly. The per-store mean is a one-row-per-store aggregate joined
-    back to the feature rows; adaptive execution broadcasts it when measured small.
+    High are the rows whose covariate is strictly above the store mean, compared exactly.
+    All covariates share one join of totals and features. The per-store means are one row
+    per store, joined back to the feature rows; adaptive execution broadcasts them when
+    measured small.
     """
-    flagged = (features.where(F.col("store").isNotNull() & F.col("date").isNotNull())
-               .select("store", "date", exact(x).alias("x"))
-               .join(store_covariate_mean(features, x), "store")
-               .select("store", "date", F.coalesce(F.col("x") > F.col("mean_x"), F.lit(False)).alias("high")))
+    keyed = features.where(F.col("store").isNotNull())
+    means = keyed.groupBy("store").agg(*[F.avg(exact(x)).alias(f"mean_{x}") for x in covariates])
+    flagged = (keyed.where(F.col("date").isNotNull()).select("store", "date", *covariates).join(means, "store")
+               .select("store", "date", *[F.coalesce(exact(x) > F.col(f"mean_{x}"), F.lit(False)).alias(x)
+                                          for x in covariates]))
     totals = (weekly.where(F.col("store").isNotNull() & F.col("date").isNotNull())
               .select("store", "date", "total_sales"))
-    joined = totals.join(flagged, ["store", "date"])
-    return joined.groupBy("store").agg(
-        F.avg("total_sales").alias("baseline"),
-        F.avg(F.when(F.col("high"), F.col("total_sales"))).alias("treated"),
-        F.count(F.when(F.col("high"), F.lit(1))).alias("treated_rows"),
-    )
+    sums = [F.avg("total_sales").alias("baseline")]
+    for x in covariates:
+        sums += [F.avg(F.when(F.col(x), F.col("total_sales"))).alias(f"treated_{x}"), F.count_if(x).alias(f"rows_{x}")]
+    return totals.join(flagged, ["store", "date"]).groupBy("store").agg(*sums).select(
+        "store", *[percent_change(f"treated_{x}", "baseline").alias(f"lift_{x}") for x in covariates],
+        *[f"rows_{x}" for x in covariates])
 
 
-def covariate_lift_raw(sales: DataFrame, features: DataFrame, x: str) -> DataFrame:
-    """store, lift (unrounded) for every store with at least one high joined row."""
-    return covariate_lift_from_weekly(weekly_totals(sales), features, x)
+def one_covariate(lifts: DataFrame, x: str) -> DataFrame:
+    """store, lift of one covariate for every store with a high row."""
+    return lifts.where(F.col(f"rows_{x}") > 0).select("store", F.col(f"lift_{x}").alias("lift"))
 
 
-def covariate_lift_from_weekly(weekly: DataFrame, features: DataFrame, x: str) -> DataFrame:
-    return (_lift_components(weekly, features, x)
-            .where(F.col("treated_rows") > 0)
-            .select("store", percent_change("treated", "baseline").alias("lift")))
+def covariate_lift_raw(sales: DataFrame, features: DataFrame, x: str) -> DataFrame:
+    """store, lift (unrounded) for every store with at least one high joined row."""
+    return one_covariate(covariate_lifts(weekly_totals(sales), features, (x,)), x)
 
 
 def rounded_lift(raw: DataFrame) -> DataFrame:

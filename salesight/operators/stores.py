@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import round_half_up
+from ..functions import parse_week_date, round_half_up
 from ..functions.metrics import MONEY_PLACES
 from .weekly import weekly_totals
 
@@ -107,6 +107,17 @@ def store_type_summary(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def store_weekly_totals_by_type(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Chain-wide sales per store format and calendar week, with the stores that sold.
+
+    Sales are summed per store and week before the join, so the join sees no department rows.
+    """
+    weekly = weekly_totals(sales).select("store", parse_week_date("date").alias("week_date"), "total_sales")
+    kinds = stores.select("store", normalized_store_type().alias("store_type"))
+    return (weekly.where(F.col("week_date").isNotNull()).join(kinds, "store").groupBy("store_type", "week_date")
+            .agg(F.countDistinct("store").alias("stores"), F.sum("total_sales").alias("total_sales")))
+
+
 def sales_per_square_foot(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Mean weekly sales per store divided by its floor area (size above 0)."""
     means = store_means(sales).where(F.col("store").isNotNull() & F.col("mean_total").isNotNull())
@@ -201,3 +212,10 @@ from dept_weekly d
 where store is not null and not exists (select 1 from stores s where s.store = d.store)
 group by store
 """
+
+STORE_WEEKLY_TOTALS_BY_TYPE_SQL = """
+with d as (select store, weekly_sales, case when regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                                            then try_strptime(date, '%d/%m/%Y')::date end as week_date from dept_weekly)
+select upper(trim(s.type)) as store_type, week_date, count(distinct d.store) as stores, sum(weekly_sales) as total_sales
+from d join stores s on s.store = d.store where week_date is not null group by 1, 2
+"""

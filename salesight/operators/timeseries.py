@@ -127,6 +127,23 @@ def store_year_over_year(sales: DataFrame) -> DataFrame:
     ).withColumn("growth_pct", percent_change("total_sales", "prior_total"))
 
 
+def comparable_store_growth(sales: DataFrame) -> DataFrame:
+    """Chain-wide growth on the week 364 days earlier, over the stores with sales in both.
+
+    Each total counts once as its own week's and once as the earlier side of the week a
+    year later, so the two sides meet in a grouping and need no join.
+    """
+    sides = dated_weekly_totals(sales, keep_null_totals=False).select("store", F.inline(F.array(
+        F.struct("week_date", F.col("total_sales").alias("now"), F.lit(None).cast("double").alias("before")),
+        F.struct(F.date_add("week_date", 364).alias("week_date"), F.lit(None).cast("double").alias("now"),
+                 F.col("total_sales").alias("before")))))
+    both = (sides.groupBy("store", "week_date").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+            .where(F.col("now").isNotNull() & F.col("before").isNotNull()))
+    return both.groupBy("week_date").agg(
+        F.count(F.lit(1)).alias("comparable_stores"), F.sum("now").alias("total_sales"),
+        F.sum("before").alias("prior_sales")).withColumn("growth_pct", percent_change("total_sales", "prior_sales"))
+
+
 def missing_weeks(sales: DataFrame) -> DataFrame:
     """Weeks on the 7-day grid from each store's first to last week with no row.
 
@@ -340,3 +357,12 @@ SALE_DATE_PARSE_SQL = f"""
 select date, {parsed_sql('date')} as parsed, count(*) as rows
 from dept_weekly where date is not null group by date
 """
+
+COMPARABLE_STORE_GROWTH_SQL = f"""
+with {_WEEKLY_DATED},
+k as (select store, week_date, t from w where store is not null and week_date is not null and t is not null)
+select a.week_date, count(*) as comparable_stores, sum(a.t) as total_sales, sum(b.t) as prior_sales,
+       (sum(a.t) / nullif(sum(b.t), 0) - 1) * 100 as growth_pct
+from k a join k b on b.store = a.store and b.week_date = a.week_date - 364
+group by a.week_date
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (accounts, approx, lift, quality, stats, stores, timeseries,
+from ..operators import (accounts, approx, feed, lift, quality, stats, stores, timeseries,
                          weekly)
 from ..sources.landing import (landing_parse_errors as _landing_parse_errors,
                                scan_features_file as _scan_features_file,
@@ -311,16 +311,35 @@ def store_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 WAREHOUSE_VIEWS = ("dept_weekly", "store_features", "stores", "accounts")
 
 EXAMPLE_ADHOC_SELECT = """
-SELECT s.store, s.type, count(d.dept) AS dept_rows, sum(d.weekly_sales) AS total_sales
-FROM stores s LEFT JOIN dept_weekly d ON d.store = s.store
-GROUP BY s.store, s.type
+SELECT s.store, s.type, coalesce(d.dept_rows, 0) AS dept_rows, d.total_sales
+FROM stores s LEFT JOIN (SELECT store, count(dept) AS dept_rows, sum(weekly_sales) AS total_sales
+                         FROM dept_weekly GROUP BY store) d ON d.store = s.store
 """
 
 
 def adhoc_select(spark: SparkSession, base_dir: str, statement: str = EXAMPLE_ADHOC_SELECT,
                  args: dict | None = None) -> DataFrame:
-    """Run a SELECT over the tables of ``base_dir``, each visible under its name."""
-    t = _t(spark, base_dir)
+    """Run a SELECT over the tables of ``base_dir``, each visible under its name.
+
+    The names hold in a session of the query's own and leave the caller's views alone.
+    """
+    own = spark.newSession()
+    t = _t(own, base_dir)
     for name in WAREHOUSE_VIEWS:
         t[name].createOrReplaceTempView(name)
-    return _adhoc_select(spark, statement, args)
+    return _adhoc_select(own, statement, args)
+
+
+# Reports for planning and for the quality of keyed-in records.
+
+def feed_rejection_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.feed_rejection_reasons(_t(spark, base_dir)["sales_feed"])
+
+
+def store_weekly_totals_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return stores.store_weekly_totals_by_type(t.sales, t.stores)
+
+
+def comparable_store_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeseries.comparable_store_growth(_t(spark, base_dir).sales)

@@ -7,16 +7,17 @@ counts come back to the driver.
 
 from __future__ import annotations
 
-import re
-
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.accounts import new_account_rows, remaining_accounts, request_outcomes
-from ..operators.feed import accepted_sales_rows, record_outcomes
+from ..functions import parse_week_date, restored_week
+from ..operators.accounts import accounts_after, new_account_rows, remaining_accounts, request_outcomes
+from ..operators.feed import record_outcomes
 from ..operators.quality import deduplicate_sales, table_counts
 from ..schemas import ACCOUNTS, FEATURES, SALES, STORES
+from ..session import new_run_id
 from ..sources.landing import scan_features_file, scan_sales_file, scan_stores_file
 from .warehouse import Warehouse
 
@@ -66,34 +67,43 @@ def append_sales_records(feed: DataFrame, warehouse: Warehouse, table: str = SAL
                          ledger: str = APPLIED_RECORDS_TABLE) -> DataFrame:
     """Type keyed-in record lines, append the accepted ones, return every outcome.
 
-    A record id is appended at most once, also across runs: ids already in the
-    ledger table are skipped, and the ledger is written before the sales rows.
+    A record id is appended exactly once, also across runs. The ledger table takes the
+    accepted records first, and the sales table gets its rows from there: a run that broke
+    off in between is finished by the next one.
     """
     outcomes = record_outcomes(feed)
-    if not warehouse.exists(ledger):
-        warehouse.create(ledger, _ledger_schema())
-    applied = warehouse.read(ledger)
+    warehouse.create(ledger, LEDGER)
+    finish_record_batches(warehouse, table, ledger)
     fresh = (outcomes.where(F.col("accepted"))
-             .join(applied.select("record_id"), "record_id", "left_anti"))
-    # Materialise the fresh records once: after the ledger append the anti-join
-    # above would select nothing, so both writes read this staged copy.
-    staged = warehouse.write_version(f"{ledger}_batch", fresh)
-    batch = warehouse.spark.read.format(warehouse.fmt).load(staged)
-    warehouse.append(ledger, batch.select("record_id"))
-    warehouse.append(table, _conform(accepted_sales_rows(batch), SALES))
+             .join(warehouse.read(ledger).select("record_id"), "record_id", "left_anti")
+             .withColumn("batch", F.lit(new_run_id())))
+    warehouse.append(ledger, _conform(fresh, LEDGER))
+    finish_record_batches(warehouse, table, ledger)
     return outcomes
 
 
-def _ledger_schema():
-    return T.StructType([T.StructField("record_id", T.LongType())])
+LEDGER = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("batch", T.StringType()), *SALES.fields])
+
+
+def finish_record_batches(warehouse: Warehouse, table: str = SALES_TABLE, ledger: str = APPLIED_RECORDS_TABLE) -> None:
+    """Append the ledger's batches that the sales table has not got as a whole."""
+    finished = f"{ledger}_finished"
+    warehouse.create(finished, T.StructType([T.StructField("batch", T.StringType())]))
+    records = warehouse.read(ledger)
+    # One batch per run that is under way or broke off.
+    for (batch,) in records.select("batch").distinct().join(warehouse.read(finished), "batch", "left_anti").collect():
+        warehouse.append_batch(table, _conform(records.where(F.col("batch") == batch), SALES), batch)
+        warehouse.append(finished, warehouse.spark.createDataFrame([(batch,)], "batch string"))
 
 
 def deduplicate_sales_table(warehouse: Warehouse, table: str = SALES_TABLE) -> DataFrame:
     """Rewrite the sales table with exact repeated rows collapsed to one copy.
 
     The distinct rows are written as a new version first; the table switches to
-    it only when complete. Idempotent.
+    it only when complete. Idempotent. Unfinished record batches are finished before.
     """
+    if warehouse.exists(APPLIED_RECORDS_TABLE):
+        finish_record_batches(warehouse, table)
     return warehouse.replace(table, deduplicate_sales(warehouse.read(table)))
 
 
@@ -120,18 +130,47 @@ def reload_tables(lines: DataFrame, warehouse: Warehouse, admin_token: str,
     return table_counts({name: warehouse.read(name) for name in new})
 
 
-_SELECT_ONLY = re.compile(r"^\s*\(*\s*select\b", re.IGNORECASE)
+def replay_account_changes(requests: DataFrame, removals: DataFrame, warehouse: Warehouse,
+                           table: str = ACCOUNTS_TABLE) -> DataFrame:
+    """Apply additions and removals in the order of their times; return the accounts after them."""
+    return warehouse.replace(table, _conform(accounts_after(warehouse.read(table), requests, removals), ACCOUNTS))
+
+
+def restore_sales_weeks(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the week texts of sales and covariates that can be read as a Friday.
+
+    Texts that cannot are listed in ``unrestored_weeks`` with their row counts. Returns the
+    sales table after the rewrite; a second run changes nothing.
+    """
+    written, left = {}, []
+    for table in (SALES_TABLE, FEATURES_TABLE):
+        rows = warehouse.read(table)
+        written[table] = warehouse.stage(table, rows.withColumn("date", restored_week("date")))
+        left.append(written[table][1].where(F.col("date").isNotNull() & parse_week_date("date").isNull())
+                    .groupBy("date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "date", "rows"))
+    warehouse.replace("unrestored_weeks", left[0].union(left[1]))
+    for table, (path, rows) in written.items():
+        warehouse.point_to(table, path, rows.schema)
+    return warehouse.read(SALES_TABLE)
+
+
+#: Parts of a plan that run code of the caller's choice on the cluster.
+FOREIGN_CODE = ("CallMethodViaReflection", "ScriptTransformation")
 
 
 def adhoc_select(spark: SparkSession, statement: str, args: dict | None = None) -> DataFrame:
-    """Run a caller's SELECT over the catalog and return its rows as a DataFrame.
+    """Run a caller's query over the catalog and return its rows as a DataFrame.
 
-    Anything that is not a single statement starting with SELECT is refused
-    before Spark sees it, so no DDL or DML can run through this door. Values are
-    passed as bound parameters, never spliced into the text. The result is lazy:
-    the caller decides how many rows to fetch.
+    The text stands as a subquery, where Spark's grammar admits queries only, so no DDL or
+    DML can run through this door; nor can queries that call Java methods or scripts.
+    Values are passed as bound parameters, never spliced into the text. The result is
+    lazy: the caller decides how many rows to fetch.
     """
-    text = statement.strip().rstrip(";")
-    if not _SELECT_ONLY.match(text) or ";" in text:
-        raise ValueError("only a single SELECT statement is allowed")
-    return spark.sql(text, args=args or None)
+    try:
+        rows = spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)", args=args or None)
+    except ParseException as error:
+        raise ValueError("only a single SELECT statement is allowed") from error
+    plan = rows._jdf.queryExecution().analyzed().toJSON()
+    if any(f'.{name}"' in plan for name in FOREIGN_CODE):
+        raise ValueError("a SELECT statement may not call Java methods or scripts")
+    return rows

@@ -1,10 +1,9 @@
 """Publish the eleven report result sets as named tables.
 
 The department table is scanned once: its store-week totals (plain and exact
-sums, holiday sums) are written as a snapshot table, and the covariates the
-reports use are written beside it. All eleven result sets are then computed from
-those two snapshots, so they describe the same moment of the data even if new
-sales land while the job runs, and the large table is not re-read per report.
+sums, holiday sums) are written as a snapshot table. One join of these totals with the
+covariates gives all covariate lifts, a second snapshot. The result sets come from the two,
+so they describe the same moment of the data even if new sales land while the job runs.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.lift import (covariate_lift_from_weekly, holiday_lift_from_weekly,
+from ..operators.lift import (covariate_lifts, holiday_lift_from_weekly, one_covariate,
                               rounded_lift, summarize_change)
 from ..operators.quality import table_counts
 from ..operators.stores import extremes_of_averages, store_average_from_weekly
@@ -30,34 +29,35 @@ REPORTS = (
 )
 
 WEEKLY_SNAPSHOT = "snapshot_store_weekly_totals"
-FEATURES_SNAPSHOT = "snapshot_store_covariates"
+LIFTS_SNAPSHOT = "snapshot_store_covariate_lifts"
 COVARIATES = ("fuel_price", "temperature", "unemployment")
 
 
-def report_result_sets(weekly: DataFrame, features: DataFrame) -> dict[str, DataFrame]:
-    """The eleven result sets from store-week totals and covariate rows."""
+def report_result_sets(weekly: DataFrame, lifts: DataFrame) -> dict[str, DataFrame]:
+    """The eleven result sets from store-week totals and the stores' covariate lifts."""
     averages = store_average_from_weekly(weekly)
     out = {"store_average_sales": averages, "store_extremes": extremes_of_averages(averages)}
-    for x in COVARIATES:
-        raw = covariate_lift_from_weekly(weekly, features, x)
-        out[f"{x}_lift"] = rounded_lift(raw)
-        out[f"{x}_lift_summary"] = summarize_change(raw)
-    holiday = holiday_lift_from_weekly(weekly)
-    out["holiday_lift"] = rounded_lift(holiday)
-    out["holiday_lift_summary"] = summarize_change(holiday)
+    raw = {x: one_covariate(lifts, x) for x in COVARIATES} | {"holiday": holiday_lift_from_weekly(weekly)}
+    for name, lift in raw.items():
+        out[f"{name}_lift"] = rounded_lift(lift)
+        out[f"{name}_lift_summary"] = summarize_change(lift)
     out["next_week_forecast"] = next_week_from_weekly(weekly)
     return {name: out[name] for name in REPORTS}
 
 
 def publish_reports(sales: DataFrame, features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write every result set as a table named after it; return result_set and
-    row_count per table. A rerun replaces the tables, it never appends."""
-    weekly = warehouse.replace(
+    row_count per table. A rerun replaces the tables, it never appends. They switch
+    once all are written, so a failure before leaves the old reports in place."""
+    weekly_path, weekly = warehouse.stage(
         WEEKLY_SNAPSHOT,
         weekly_totals(sales).select("store", "date", "total_sales", "total_exact",
                                     "holiday_sales", "holiday_rows"))
-    feats = warehouse.replace(FEATURES_SNAPSHOT, features.select("store", "date", *COVARIATES))
-    for name, df in report_result_sets(weekly, feats).items():
-        warehouse.replace(name, df)
+    lifts_path, lifts = warehouse.stage(LIFTS_SNAPSHOT, covariate_lifts(weekly, features, COVARIATES))
+    written = {WEEKLY_SNAPSHOT: (weekly_path, weekly.schema), LIFTS_SNAPSHOT: (lifts_path, lifts.schema)}
+    for name, df in report_result_sets(weekly, lifts).items():
+        written[name] = (warehouse.write_version(name, df), df.schema)
+    for name, (path, schema) in written.items():
+        warehouse.point_to(name, path, schema)
     counts = table_counts({name: warehouse.read(name) for name in REPORTS})
     return counts.select(F.col("table_name").alias("result_set"), "row_count")

@@ -65,6 +65,47 @@ def test_append_sales_records_appends_each_record_once(spark, workdir):
         (2, 3, "15/01/2021", 1.0, False), (2, 3, "08/01/2021", 7.5, True)])
 
 
+def test_records_arrive_once_after_a_run_that_broke_off(spark, workdir, monkeypatch):
+    wh = make_wh(spark, workdir)
+    wh.create("sales", SALES)
+    # Record lines made up for the test.
+    feed = spark.createDataFrame([(1, "2 3 08/01/2021 7.5 true"), (2, "2,3,15/01/2021,1,false")],
+                                 "record_id bigint, line string").selectExpr(
+        "record_id", "timestamp'2021-02-01' as received_at", "line")
+    whole = Warehouse.append_batch
+
+    for stop_after_write in (False, True):
+        def broken(self, table, df, batch):
+            if stop_after_write:
+                whole(self, table, df, batch)
+            raise RuntimeError("stopped")
+
+        monkeypatch.setattr(Warehouse, "append_batch", broken)
+        with pytest.raises(RuntimeError):
+            maintenance.append_sales_records(feed, wh)
+    monkeypatch.setattr(Warehouse, "append_batch", whole)
+    maintenance.append_sales_records(feed, wh)
+    maintenance.append_sales_records(feed, wh)
+    assert_same_rows(rows(wh.read("sales")), [(2, 3, "08/01/2021", 7.5, True), (2, 3, "15/01/2021", 1.0, False)])
+
+
+def test_replaced_table_takes_new_columns(spark, workdir):
+    wh = make_wh(spark, workdir)
+    wh.replace("t", spark.range(2))
+    assert rows(wh.replace("t", spark.createDataFrame([(1, "x")], "id bigint, name string"))) == [(1, "x")]
+
+
+def test_restored_weeks(spark, workdir):
+    wh = make_wh(spark, workdir)
+    given = {"08/01/2021": "08/01/2021", "8/1/2021": "08/01/2021", " 08/01/2021": "08/01/2021",
+             "01/15/2021": "15/01/2021", "2021-01-15": "15/01/2021", "-2016": "-2016", " 04/01/2021": " 04/01/2021", None: None}
+    wh.replace("sales", spark.createDataFrame([(i, 1, d, 1.0, False) for i, d in enumerate(given)], SALES))
+    wh.replace("features", spark.createDataFrame([], FEATURES))
+    for _ in range(2):
+        out = {r.store: r.date for r in maintenance.restore_sales_weeks(wh).collect()}
+        assert [out[i] for i in range(len(given))] == list(given.values())
+
+
 def test_deduplicate_is_idempotent_and_keeps_spelling_variants(spark, workdir):
     wh = make_wh(spark, workdir)
     data = [(1, 1, "01/01/2021", 5.0, False)] * 3 + [(1, 1, "1/1/2021", 5.0, False),
@@ -128,10 +169,16 @@ def test_append_sales_file_twice_appends_twice(spark, workdir):
 
 def test_adhoc_select_refuses_other_statements(spark):
     for statement in ("DROP TABLE x", "WITH a AS (SELECT 1) INSERT INTO t SELECT * FROM a",
-                      "SELECT 1; DROP TABLE x", "INSERT INTO t VALUES (1)"):
+                      "SELECT 1; DROP TABLE x", "INSERT INTO t VALUES (1)",
+                      "SELECT reflect('java.lang.Math', 'abs', -1)",
+                      "SELECT (SELECT java_method('java.lang.Math', 'abs', -1))",
+                      "WITH a AS (SELECT reflect('java.lang.Math', 'abs', -1) AS x) SELECT x FROM a",
+                      "SELECT TRANSFORM(1) USING 'cat' AS (x)"):
         with pytest.raises(ValueError):
             maintenance.adhoc_select(spark, statement)
     assert rows(maintenance.adhoc_select(spark, "select :v + 1 as x", {"v": 41})) == [(42,)]
+    assert rows(maintenance.adhoc_select(spark, "-- a comment\nselect 'a;b' as x;")) == [("a;b",)]
+    assert rows(maintenance.adhoc_select(spark, "with a as (select 1 as x) select x from a")) == [(1,)]
 
 
 def test_publish_writes_every_result_set_and_replaces_on_rerun(spark, workdir):
