@@ -13,6 +13,9 @@ from ..functions import parse_week_date, round_half_up
 from ..functions.metrics import MONEY_PLACES
 from .weekly import weekly_totals
 
+#: Width of the bands of average sales in which stores are ranked.
+RANK_BAND = 100.0
+
 
 def exact_store_means_from_weekly(weekly: DataFrame) -> DataFrame:
     """Per store value (NULL included), from store-week totals: exact decimal
@@ -129,13 +132,23 @@ def sales_per_square_foot(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 def store_rank_within_type(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Competition rank (1 + stores strictly higher) of each store's rounded
-    average within its format. The window runs over one row per store."""
+    average within its format.
+
+    Stores are ranked inside narrow bands of averages, on top of the number of stores in
+    higher bands, so no task sorts all stores of a format.
+    """
     ranked = (store_average_sales(sales)
               .where(F.col("store").isNotNull() & F.col("avg_sales").isNotNull())
-              .join(stores.select("store", normalized_store_type().alias("store_type")), "store"))
-    w = Window.partitionBy("store_type").orderBy(F.desc("avg_sales"))
-    return ranked.select("store", "store_type", "avg_sales",
-                         F.rank().over(w).cast("int").alias("type_rank"))
+              .join(stores.select("store", normalized_store_type().alias("store_type")), "store")
+              .withColumn("band", F.round(F.col("avg_sales") / RANK_BAND)))
+    higher = Window.partitionBy("store_type").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = ranked.groupBy("store_type", "band").agg(F.count(F.lit(1)).alias("stores")).select(
+        F.col("store_type").alias("banded_type"), F.col("band").alias("of_band"),
+        F.coalesce(F.sum("stores").over(higher), F.lit(0)).alias("above"))
+    within = F.rank().over(Window.partitionBy("store_type", "band").orderBy(F.desc("avg_sales")))
+    return (ranked.withColumn("within", within)
+            .join(bands, F.col("store_type").eqNullSafe(F.col("banded_type")) & (F.col("band") == F.col("of_band")))
+            .select("store", "store_type", "avg_sales", (F.col("above") + F.col("within")).cast("int").alias("type_rank")))
 
 
 def orphan_sales_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
