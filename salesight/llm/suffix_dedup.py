@@ -146,7 +146,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 found.append(np.array([(gram, xxhash.xxh3_64_intdigest(views[t][a:b]), doc[rows[t]],
                                         version[rows[t]], a, b) for t, a, b, gram in stretches(slab, length)], STRETCH))
             found, later = _first_and_later(np.concatenate(found))
-            bucket = (found["gram"] % np.uint64(buckets)).astype(np.int64)
+            # Known repeats need no comparison: spread by document, they fill no gram's task.
+            bucket = (np.where(later, found["doc"].astype(np.uint64), found["gram"]) % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((later, bucket))
             found, bucket, later = found[order], bucket[order], later[order]
             parts = np.flatnonzero(np.diff(bucket * 2 + later)) + 1
