@@ -32,6 +32,11 @@ from salesight.llm.words import LOWER, WordCodes, gram_codes
 PLACE_BITS = np.uint64(14)
 #: Documents packed together; fewer than PLACE_BITS allows, to spare the tasks' memory.
 CHUNK_ROWS = 1 << 12
+#: An n-gram in so many documents of a chunk is sent out to be counted once, with their
+#: number, so that no n-gram, however common, fills the task that counts it.
+COMMON = 8
+#: The place of an entry that stands for all documents of its chunk.
+ALL_PLACES = np.uint64((1 << 14) - 1)
 #: N-grams in a block of a candidate group; larger groups are split into pairs of blocks.
 BLOCK_GRAMS = 2_000_000
 
@@ -54,9 +59,12 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     integers. It is null where too few are shared for any partner, and for further copies
     of a set within a chunk.
     """
-    buckets = max(8, 4 * docs.rdd.getNumPartitions())
-    schema = "chunk long, bucket int, packed binary, counts binary, doc_ids array<long>, sizes binary, keys binary"
-    columns = ["chunk", "bucket", "packed", "counts", "doc_ids", "sizes", "keys"]
+    # Odd, so that the remainder also depends on the bits that packing cuts off.
+    buckets = max(8, 4 * docs.rdd.getNumPartitions()) | 1
+    schema = ("chunk long, bucket int, packed binary, counts binary, doc_ids array<long>, sizes binary, "
+              "keys binary, common binary, common_buckets binary")
+    columns = ["chunk", "bucket", "packed", "counts", "doc_ids", "sizes", "keys", "common", "common_buckets"]
+    nothing = (None,) * 5
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, chunk = WordCodes(), TaskContext.get().partitionId() << 24
@@ -71,16 +79,25 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     sizes.append(len(grams))
                     if key not in seen:
                         seen.add(key)
-                        held.append(np.stack([(grams << PLACE_BITS) | np.uint64(place), grams >> np.uint64(50)]))
+                        held.append(np.stack([(grams << PLACE_BITS) | np.uint64(place), grams >> np.uint64(34)]))
                 held = np.concatenate(held, axis=1)
                 bucket = (held[1] % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-                packed = held[0][order]
-                rows = [(chunk, b, packed[a:e].tobytes(), None, None, None, None)
-                        for b, (a, e) in enumerate(zip([0, *ends[:-1]], ends)) if e > a]
-                rows.append((chunk, chunk % buckets, None, None, part["doc_id"].tolist(),
-                             np.array(sizes, np.int64).tobytes(), b"".join(keys)))
+                order = np.lexsort((held[0], bucket))
+                packed, bucket = held[0][order], bucket[order]
+                grams = packed >> PLACE_BITS
+                starts = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (bucket[1:] != bucket[:-1]))[:len(grams)])
+                counts = np.diff(np.append(starts, len(grams)))
+                often = counts >= COMMON
+                common, starts, counts = np.repeat(often, counts), starts[often], counts[often].astype(np.uint32)
+                single, heads = packed[~common], packed[starts] | ALL_PLACES
+                ends = np.cumsum(np.bincount(bucket[~common], minlength=buckets)).tolist()
+                head_ends = np.cumsum(np.bincount(bucket[starts], minlength=buckets)).tolist()
+                del held, order, grams
+                # The entries that ``counts`` belongs to come last.
+                rows = [(chunk, b, single[a:e].tobytes() + heads[c:d].tobytes(), counts[c:d].tobytes(), *nothing)
+                        for b, (a, e, c, d) in enumerate(zip([0, *ends], ends, [0, *head_ends], head_ends)) if e > a or d > c]
+                rows.append((chunk, chunk % buckets, None, None, part["doc_id"].tolist(), np.array(sizes, np.int64).tobytes(),
+                             b"".join(keys), packed[common].tobytes(), bucket[common].astype(np.uint32).tobytes()))
                 chunk += 1
                 yield pd.DataFrame(rows, columns=columns)
 
@@ -92,7 +109,12 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
             return group
         packed = np.concatenate(parts)
         _, which, counts = np.unique(packed >> PLACE_BITS, return_inverse=True, return_counts=True)
-        counts = counts[which].astype(np.uint32)
+        start = 0
+        for part, documents in zip(parts, group["counts"][~described]):
+            heads = np.frombuffer(documents, np.uint32).astype(np.int64)
+            counts[which[start + len(part) - len(heads):start + len(part)]] += heads - 1
+            start += len(part)
+        counts = np.minimum(counts, 2 ** 32 - 1).astype(np.uint32)[which]
         rows, start = [], 0
         for chunk, part in zip(group["chunk"][~described], parts):
             own = slice(start, start + len(part))
@@ -100,7 +122,7 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
             start += len(part)
             if again.any():
                 rows.append((chunk, group["bucket"].iloc[0], part[again].tobytes(), counts[own][again].tobytes(),
-                             None, None, None))
+                             *nothing))
         return pd.concat([group[described], pd.DataFrame(rows, columns=columns)])
 
     def order(group: pd.DataFrame) -> pd.DataFrame:
@@ -113,8 +135,17 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
         counts = np.frombuffer(b"".join(shared["counts"]), np.uint32)
         # The bucket restores the bits that packing cut off, enough to tell n-grams apart.
         bucket = np.repeat(shared["bucket"].to_numpy(np.uint64), [len(p) // 8 for p in shared["packed"]])
-        places = (packed & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
+        places = (packed & ALL_PLACES).astype(np.int64)
         grams = (packed >> PLACE_BITS) | (bucket << np.uint64(50))
+        # Common n-grams came back once; each document that holds one gets it with its count.
+        heads = places == int(ALL_PLACES)
+        if heads.any():
+            common = np.frombuffer(described["common"], np.uint64)
+            held = (common >> PLACE_BITS) | (np.frombuffer(described["common_buckets"], np.uint32).astype(np.uint64) << np.uint64(50))
+            known, first = np.unique(grams[heads], return_index=True)
+            counts = np.concatenate([counts[~heads], counts[heads][first][np.searchsorted(known, held)]])
+            grams = np.concatenate([grams[~heads], held])
+            places = np.concatenate([places[~heads], (common & ALL_PLACES).astype(np.int64)])
         rank = np.lexsort((grams, counts, places))
         grams, ends = grams[rank], np.cumsum(np.bincount(places, minlength=len(sizes)))
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)

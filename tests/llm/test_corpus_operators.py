@@ -96,25 +96,36 @@ def test_mix_takes_whole_documents_near_their_target(spark, nothing):
     assert mixing.mixed_documents(nothing, weights).count() == 0
 
 
-@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80)])
-def test_similar_groups_match_all_pairs(docs, nothing, n, percent):
+def groups_by_all_pairs(texts, n, percent):
     def grams(text):
         words = [w for w in re.split("[ \t-\r]+", folded(text)) if w]
         return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
-    sets = [grams(t) for _, t in TEXTS]
-    group = list(range(len(TEXTS)))
-    for a in range(len(TEXTS)):
+    sets = [grams(t) for _, t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 group = [group[b] if g == group[a] else g for g in group]
-    expected = [(i, len(sets[k]), min((TEXTS[j][0] for j in range(len(TEXTS)) if group[j] == group[k]
-                                       and TEXTS[j][0] is not None), default=None)) for k, (i, _) in enumerate(TEXTS)]
+    return sorted([(i, len(sets[k]), min((texts[j][0] for j in range(len(texts)) if group[j] == group[k]
+                                          and texts[j][0] is not None), default=None)) for k, (i, _) in enumerate(texts)], key=repr)
+
+
+@pytest.mark.parametrize("n, percent", [(4, 85), (5, 80)])
+def test_similar_groups_match_all_pairs(docs, nothing, n, percent):
     found = jaccard_join.similar_groups(docs, n, percent)
-    assert rows_of(found, "doc_id", "n_shingles", "component_id") == sorted(expected, key=repr)
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == groups_by_all_pairs(TEXTS, n, percent)
     assert jaccard_join.similar_groups(nothing, n, percent).count() == 0
 
 
+def test_similar_groups_with_passages_in_most_documents(spark):
+    texts = [(i, near_copy(BASE if i % 3 else OTHER, *range(i % 5, 140, 90 - i)) + " " + prose(i % 7, i)) for i in range(60)]
+    expected = groups_by_all_pairs(texts, 4, 85)
+    assert 2 < len({row[2] for row in expected}) < 60
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string").coalesce(2), 4, 85)
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == expected
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     found = dict(connected_components(links).collect())
