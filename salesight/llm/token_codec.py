@@ -101,9 +101,10 @@ class Encoder(dict):
     Usable for tokenizers that never join characters across a space or a line feed.
     Where a tokenizer folds case and splits letters from punctuation, as the probes show,
     a new Latin word goes to its model in lower case, which spares most of the work.
+    Only ASCII punctuation may follow it: a combining mark belongs to the letter before it.
     """
 
-    _LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^\w\s']*)")
+    _LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
     _PROBES = ("Word", "THE!!", "für.", "CAÑÓN,", "ß###", "naïveté")
 
     def __init__(self, tokenizer_file: str, limit: int = 500_000):

@@ -194,6 +194,14 @@ def test_packed_ids_round_trip():
             assert (token_codec.unpack(words, size, escapes, width) == ids).all()
 
 
+def test_words_with_combining_marks_are_encoded_whole():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_codec.Encoder(file)
+    assert encoder.folds
+    for text in ("cafe\u0301", "Cafe\u0301!", "u\u0308ber man\u0303ana", "word\u200d", "“Word”", "x^`_~[y]"):
+        assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_token_table_holds_documents_in_order(spark, docs, nothing, workdir):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
