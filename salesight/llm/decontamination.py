@@ -159,7 +159,10 @@ def _covered():
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that share a passage with a benchmark text.
 
-    Columns stay as they are. Rows with a null ``doc_id`` are judged together.
+    Columns stay as they are. Each row is judged by its own text, also where rows share a
+    ``doc_id`` or have none.
     """
-    leaks = find_leaks(docs, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked")), "left_anti")
+    row_key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(row_key.alias("doc_id"), "text"), benchmark)
+    leaks = leaks.where("n_hit > 0").select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaks, row_key == F.col("leaked"), "left_anti")

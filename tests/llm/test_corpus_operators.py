@@ -155,6 +155,14 @@ def test_leaks_match_every_window(spark, docs, nothing):
     assert decontamination.clean_documents(nothing, benchmark).count() == 0
 
 
+def test_clean_rows_stay_beside_leaking_rows_with_their_id(spark):
+    leak = " ".join(BASE.split()[20:45])
+    rows = [(None, BASE, 0), (None, OTHER, 1), (None, None, 2), (7, BASE, 3), (7, OTHER, 4), (8, OTHER, 5)]
+    kept = decontamination.clean_documents(spark.createDataFrame(rows, "doc_id long, text string, place int"),
+                                           spark.createDataFrame([("a", leak)], "item_id string, text string"))
+    assert sorted(r.place for r in kept.collect()) == [1, 2, 4, 5]
+
+
 def test_suffix_array_and_common_prefixes():
     for size in range(60):
         text = DRAW.integers(97, 97 + 1 + size % 4, size).astype(np.uint8)
