@@ -53,7 +53,8 @@ def prefix_size(size: int, percent: int) -> int:
 
 
 def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``key`` (a digest of the set) and ``grams``.
+    """Per row: ``doc_id``, ``version`` (a hash of the text), ``size``, ``key`` (a digest of
+    the set) and ``grams``.
 
     ``grams`` holds the n-grams that other documents share, rarest first, as 64-bit
     integers. It is null where too few are shared for any partner, and for further copies
@@ -61,10 +62,10 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """
     # Odd, so that the remainder also depends on the bits that packing cuts off.
     buckets = max(8, 4 * docs.rdd.getNumPartitions()) | 1
-    schema = ("chunk long, bucket int, packed binary, counts binary, doc_ids array<long>, sizes binary, "
-              "keys binary, common binary, common_buckets binary")
-    columns = ["chunk", "bucket", "packed", "counts", "doc_ids", "sizes", "keys", "common", "common_buckets"]
-    nothing = (None,) * 5
+    schema = ("chunk long, bucket int, packed binary, counts binary, doc_ids array<long>, versions binary, "
+              "sizes binary, keys binary, common binary, common_buckets binary")
+    columns = ["chunk", "bucket", "packed", "counts", "doc_ids", "versions", "sizes", "keys", "common", "common_buckets"]
+    nothing = (None,) * 6
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, chunk = WordCodes(), TaskContext.get().partitionId() << 24
@@ -96,7 +97,8 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 # The entries that ``counts`` belongs to come last.
                 rows = [(chunk, b, single[a:e].tobytes() + heads[c:d].tobytes(), counts[c:d].tobytes(), *nothing)
                         for b, (a, e, c, d) in enumerate(zip([0, *ends], ends, [0, *head_ends], head_ends)) if e > a or d > c]
-                rows.append((chunk, chunk % buckets, None, None, part["doc_id"].tolist(), np.array(sizes, np.int64).tobytes(),
+                rows.append((chunk, chunk % buckets, None, None, part["doc_id"].tolist(),
+                             part["version"].to_numpy(np.int64).tobytes(), np.array(sizes, np.int64).tobytes(),
                              b"".join(keys), packed[common].tobytes(), bucket[common].astype(np.uint32).tobytes()))
                 chunk += 1
                 yield pd.DataFrame(rows, columns=columns)
@@ -150,12 +152,13 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
         grams, ends = grams[rank], np.cumsum(np.bincount(places, minlength=len(sizes)))
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         possible = (ends - starts) * 100 >= percent * sizes
-        return pd.DataFrame({"doc_id": pd.array(list(described["doc_ids"]), "Int64"), "size": sizes, "key": keys, "grams": [
+        return pd.DataFrame({"doc_id": pd.array(list(described["doc_ids"]), "Int64"),
+                             "version": np.frombuffer(described["versions"], np.int64), "size": sizes, "key": keys, "grams": [
             grams[a:b].tobytes() if ok and b > a else None for a, b, ok in zip(starts, ends, possible)]})
 
-    packed = docs.select("doc_id", "text").mapInPandas(pack, schema)
+    packed = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInPandas(pack, schema)
     counted = packed.groupBy("bucket").applyInPandas(count, schema)
-    return counted.groupBy("chunk").applyInPandas(order, "doc_id long, size long, key binary, grams binary")
+    return counted.groupBy("chunk").applyInPandas(order, "doc_id long, version long, size long, key binary, grams binary")
 
 
 def _link_group(group: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
@@ -224,15 +227,8 @@ def _stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents connected by pairs of at least ``percent`` similarity.
-
-    The similarity of two documents is the Jaccard index of their sets of lower-cased
-    ``n``-word runs; a shorter text is one run. Returns ``doc_id``, ``n_shingles`` (the set's
-    size) and ``component_id`` (the group's smallest ``doc_id``), one row per input row;
-    other columns are ignored. Texts without words, and null texts, stay alone. Equal sets
-    always share a group; a null ``doc_id`` never names one that has others.
-    """
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id``, ``version`` (a hash of the text), ``size`` and ``group`` of each row."""
     sets = staged(_repeated_grams(docs, n, percent).withColumn("row", F.monotonically_increasing_id()), "gram-sets")
     # Copies count once: one row stands for each different set.
     classes = sets.where("grams is not null").groupBy("key").agg(F.min("row").alias("row"))
@@ -277,20 +273,44 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     named = classes.select("key", "row").join(groups, F.col("node") == F.col("row")).select("key", "root")
     # Sets outside any link still group their own copies, by their digest.
-    grouped = sets.select("doc_id", "size", "key", "row").join(named, "key", "left").withColumn(
+    return sets.select("doc_id", "version", "size", "key", "row").join(named, "key", "left").withColumn(
         "group", F.when(F.col("size") == 0, F.struct(F.col("row").alias("root"), F.lit(None).cast("binary").alias("key")))
         .when(F.col("root").isNotNull(), F.struct("root", F.lit(None).cast("binary").alias("key")))
-        .otherwise(F.struct(F.lit(None).cast("long").alias("root"), "key")))
+        .otherwise(F.struct(F.lit(None).cast("long").alias("root"), "key"))).select("doc_id", "version", "size", "group")
+
+
+def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents connected by pairs of at least ``percent`` similarity.
+
+    The similarity of two documents is the Jaccard index of their sets of lower-cased
+    ``n``-word runs; a shorter text is one run. Returns ``doc_id``, ``n_shingles`` (the set's
+    size) and ``component_id`` (the group's smallest ``doc_id``), one row per input row;
+    other columns are ignored. Texts without words, and null texts, stay alone. Equal sets
+    always share a group; a null ``doc_id`` never names one that has others.
+    """
+    grouped = _grouped(docs, n, percent)
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return (grouped.alias("g").join(smallest.alias("s"), F.col("g.group").eqNullSafe(F.col("s.group")))
             .select("doc_id", F.col("size").alias("n_shingles"), "component_id"))
 
 
 def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each similar group: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each similar group: the one with the smallest ``doc_id``.
 
-    Columns stay as they are. Rows without a ``doc_id`` stay only if no group holds them.
+    Columns stay as they are. Rows without a ``doc_id`` come last; the text's hash decides
+    between rows that share one. Of rows stored more than once, one stays.
     """
-    groups = similar_groups(docs, n, percent)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi")
+    rows = _grouped(docs, n, percent).groupBy("group", "doc_id", "version").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"),
+                           F.col("version").alias("kept_version"), "copies")).alias("first")
+    kept = staged(rows.groupBy("group").agg(first).select("first.*"), "kept-documents")
+    version = F.xxhash64("text")
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (version == F.col("kept_version"))
+    single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
+    out = docs.join(single, same, "left_semi")
+    # Most tables hold no row twice, and then their texts need not be read again.
+    if repeated.isEmpty():
+        return out
+    once = docs.join(repeated, same, "left_semi").groupBy("doc_id", version.alias("version")).agg(
+        F.first(F.struct(*docs.columns)).alias("row"))
+    return out.union(once.select("row.*"))

@@ -126,6 +126,18 @@ def test_similar_groups_with_passages_in_most_documents(spark):
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(4, BASE), (4, BASE), (2, near_copy(BASE, 3)), (2, near_copy(BASE, 3)), (None, near_copy(BASE, 90)),
+            (None, OTHER), (None, OTHER), (None, near_copy(OTHER, 9)), (None, prose(80, 3)), (5, prose(90, 6)), (5, prose(90, 7)),
+            (6, ""), (6, ""), (None, None)]
+    kept = jaccard_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    found = rows_of(kept, "doc_id", "text")
+    others = [row for row in found if row[1] in (OTHER, near_copy(OTHER, 9))]
+    assert len(others) == 1 and others[0][0] is None
+    assert [row for row in found if row not in others] == sorted(
+        [rows[2], *rows[8:]], key=repr)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5)], "a long, b long")
     found = dict(connected_components(links).collect())
