@@ -2,7 +2,7 @@
 
 Fixed limits catch texts that are too short or that repeat themselves. Stranger texts
 (shouting, tables, symbol noise) show up as rows that random splits of the statistics
-isolate quickly. Labelled rows set the path length below which a text is refused.
+isolate quickly. All labelled rows set the path length below which a text is refused.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesight.llm.storage import staged
 from salesight.llm.words import WordCodes, blank_words, gram_codes
 
 SYMBOLS = "#*$%&|<>"
@@ -152,73 +153,95 @@ class FittedRules:
         return np.column_stack([forest.scores(rows[:, [i]]) for i, forest in enumerate(self.forests)])
 
 
-def calibrate(rows: np.ndarray, good: np.ndarray) -> FittedRules:
-    """Fit a forest to each statistic of labelled ``rows`` and set its limit.
+def fit_forests(rows: np.ndarray, good: np.ndarray) -> list[IsolationForest]:
+    """A forest for each statistic of labelled ``rows``.
 
     One forest over all statistics would refuse harmless oddities (many digits, say) as
-    readily as junk. Judged one by one, a statistic counts only where it isolates bad rows
-    sooner than every good one; its limit lies halfway between the two.
+    readily as junk.
     """
     # Isolation finds what is rare, so bad rows make up a tenth of the forests' rows at most.
     bad = np.random.default_rng(0).permutation(np.flatnonzero(~good))[:max(1, np.count_nonzero(good) // 9)]
     mostly_good = rows[np.concatenate([np.flatnonzero(good), bad])]
-    forests = [IsolationForest.fit(mostly_good[:, [i]], trees=50, seed=i) for i in range(rows.shape[1])]
-    limits = []
-    for i, forest in enumerate(forests):
-        scores = forest.scores(rows[:, [i]])
-        highest = scores[good].max()
-        beyond = scores[~good][scores[~good] > highest]
-        # Less than a fifth of the bad rows beyond the good ones may be chance.
-        telling = len(beyond) > 0.2 * np.count_nonzero(~good)
-        limits.append(float((highest + beyond.min()) / 2) if telling else np.inf)
-    return FittedRules(forests, limits)
+    return [IsolationForest.fit(mostly_good[:, [i]], trees=50, seed=i) for i in range(rows.shape[1])]
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> FittedRules | None:
-    """Rules fitted to at most ``sample_size`` labelled documents.
+def refusal_limit(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score above which a statistic refuses texts; infinite if it tells no bad ones.
 
-    Rows that fail the fixed limits take no part. Without good rows there is nothing to
-    calibrate on: the result is None.
+    ``good`` and ``bad`` count the labelled rows with each of the different ``scores``. A
+    statistic counts only where it isolates bad rows sooner than every good one; its limit
+    lies halfway between the two.
     """
+    highest = scores[good > 0].max()
+    beyond = scores > highest
+    # Less than a fifth of the bad rows beyond the good ones may be chance.
+    telling = bad[beyond].sum() > 0.2 * bad.sum()
+    return float((highest + scores[beyond].min()) / 2) if telling else np.inf
+
+
+def measured_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``counts`` and ``shares`` (see ``rule_statistics``) of each row."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = WordCodes()
         for batch in batches:
             both = [rule_statistics(text, codes) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"],
-                                "counts": [b[0] for b in both], "shares": [b[1] for b in both]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "counts": [b[0] for b in both], "shares": [b[1] for b in both]})
 
-    sample = labelled_sample(docs, labels, sample_size).mapInPandas(
-        measure, "doc_id long, quality long, counts array<long>, shares array<double>").toPandas()
-    sample = sample.sort_values(["doc_id", "quality"])
-    if len(sample):
-        sample = sample[~base_failed(np.array(sample["counts"].tolist()))]
-    good = sample["quality"].to_numpy() == 1
-    return calibrate(np.array(sample["shares"].tolist()), good) if good.any() else None
+    return staged(docs.select("doc_id", "text").mapInPandas(
+        measure, "doc_id long, counts array<long>, shares array<double>"), "rule-statistics")
+
+
+def fit_rules(measured: DataFrame, labels: DataFrame, sample_size: int = 4000) -> FittedRules | None:
+    """Forests fitted to at most ``sample_size`` labelled documents, with limits set by all.
+
+    Rows that fail the fixed limits take no part. Without good rows there is nothing to
+    calibrate on: the result is None.
+    """
+    labels = labels.where("quality is not null and doc_id is not null").select(
+        F.col("doc_id").alias("labelled"), (F.col("quality") == 1).alias("good"))
+    words, repeated = F.col("counts")[0], F.col("counts")[4]
+    rows = (measured.where((words >= MIN_WORDS) & (repeated <= MAX_REPEAT_SHARE * words))
+            .join(labels, F.col("doc_id") == F.col("labelled")).select("doc_id", "shares", "good"))
+    sample = rows.orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id", "good", "shares").limit(sample_size).toPandas()
+    good = sample["good"].to_numpy(bool)
+    if not good.any():
+        return None
+    forests = fit_forests(np.array(sample["shares"].tolist()), good)
+    unlimited = FittedRules(forests, [np.inf] * len(forests))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                scores = unlimited.scores(np.array(batch["shares"].tolist()))
+                yield pd.DataFrame({"statistic": np.tile(np.arange(len(forests)), len(batch)), "score": scores.ravel(),
+                                    "good": np.repeat(batch["good"].to_numpy(bool), len(forests))})
+
+    # A forest has only as many different scores as splits, however many rows are labelled.
+    counted = rows.select("shares", "good").mapInPandas(score, "statistic int, score double, good boolean").groupBy(
+        "statistic", "score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas()
+    parts = (counted[counted["statistic"] == i] for i in range(len(forests)))
+    return FittedRules(forests, [refusal_limit(*(part[c].to_numpy() for c in ("score", "good", "bad"))) for part in parts])
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> DataFrame:
     """The rows of ``docs`` that ``judge_documents`` keeps, with all their columns as they are."""
-    fitted = fit_rules(docs, labels, sample_size)
+    fitted = fit_rules(measured_documents(docs), labels, sample_size)
 
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
             if batch.num_rows:
-                _, failed, anomaly = _judged(batch.column("text").to_pylist(), fitted, codes)
+                both = [rule_statistics(text, codes) for text in batch.column("text").to_pylist()]
+                failed, anomaly = _judged(np.array([b[0] for b in both]), np.array([b[1] for b in both]), fitted)
                 yield batch.filter(pa.array(~failed & (anomaly <= 1)))
 
     return docs.mapInArrow(accept, docs.schema)
 
 
-def _judged(texts: list[str | None], fitted: FittedRules | None,
-            codes: WordCodes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts, failure of the fixed limits and anomaly of each text."""
-    both = [rule_statistics(text, codes) for text in texts]
-    counts = np.array([b[0] for b in both])
-    anomaly = np.zeros(len(texts))
-    if fitted:
-        anomaly = (fitted.scores(np.array([b[1] for b in both])) / fitted.limits).max(axis=1)
-    return counts, base_failed(counts), anomaly
+def _judged(counts: np.ndarray, shares: np.ndarray, fitted: FittedRules | None) -> tuple[np.ndarray, np.ndarray]:
+    """Failure of the fixed limits and anomaly of each text."""
+    anomaly = (fitted.scores(shares) / fitted.limits).max(axis=1) if fitted else np.zeros(len(counts))
+    return base_failed(counts), anomaly
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> DataFrame:
@@ -228,18 +251,19 @@ def judge_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 4000)
     highest score over its limit, above 1 for refused texts) and ``kept``, one row per input row; other columns are ignored. Null and
     empty texts have no words and fail. Without usable labels only the fixed limits hold.
     """
-    fitted = fit_rules(docs, labels, sample_size)
+    measured = measured_documents(docs)
+    fitted = fit_rules(measured, labels, sample_size)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes()
         for batch in batches:
             if not len(batch):
                 continue
-            counts, failed, anomaly = _judged(batch["text"].tolist(), fitted, codes)
+            counts = np.array(batch["counts"].tolist())
+            failed, anomaly = _judged(counts, np.array(batch["shares"].tolist()), fitted)
             out = pd.DataFrame(counts, columns=BASE_COLUMNS)
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out.assign(base_failed=failed, anomaly=anomaly, kept=~failed & (anomaly <= 1))
 
     columns = ", ".join(f"{c} long" for c in ["doc_id", *BASE_COLUMNS])
-    return docs.select("doc_id", "text").mapInPandas(
+    return measured.mapInPandas(
         judge, f"{columns}, base_failed boolean, anomaly double, kept boolean")

@@ -254,6 +254,16 @@ def test_quality_rules_keep_prose_and_refuse_symbol_noise(spark, docs, nothing):
     assert quality_rules.judge_documents(nothing, labels).count() == 0
 
 
+def test_rule_limits_heed_labelled_rows_outside_the_sample(spark):
+    train, labels = labelled(spark)
+    # Made-up good texts with fewer symbols than the junk.
+    marked = [(i, re.sub(r"(\w+)", r"\1##", prose(80, i)), "en", "s", 1, 2, 3, "k") for i in range(1000, 1006)]
+    train = train.union(spark.createDataFrame(marked, SCHEMA))
+    labels = labels.union(spark.createDataFrame([(row[0], 1, 0) for row in marked], labels.schema))
+    verdicts = quality_rules.judge_documents(train, labels, sample_size=20).collect()
+    assert all(r.kept == (r.doc_id % 2 == 1 or r.doc_id >= 1000) for r in verdicts)
+
+
 def test_rule_counts():
     text = "a b c\na b c\n\n x# \n x# \na b d"
     counts, _ = quality_rules.rule_statistics(text, quality_rules.WordCodes())
