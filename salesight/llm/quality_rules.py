@@ -23,6 +23,12 @@ SYMBOLS = "#*$%&|<>"
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS = 50
 MAX_REPEAT_SHARE = 0.5
+#: Bad texts that a limit must refuse for each good one it costs: a precision of 95 %.
+BAD_PER_GOOD = 19
+#: Share of the good labelled rows that a limit may cost, as some are mislabelled.
+MAX_GOOD_SHARE = 0.001
+#: A limit counts if chance would refuse so purely bad rows once in so many cases at most.
+CHANCE = 10_000
 
 
 def rule_statistics(text: str | None, codes: WordCodes) -> tuple[list[int], list[float]]:
@@ -165,18 +171,26 @@ def fit_forests(rows: np.ndarray, good: np.ndarray) -> list[IsolationForest]:
     return [IsolationForest.fit(mostly_good[:, [i]], trees=50, seed=i) for i in range(rows.shape[1])]
 
 
-def refusal_limit(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+def refusal_limit(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, spare: float) -> float:
     """The score above which a statistic refuses texts; infinite if it tells no bad ones.
 
     ``good`` and ``bad`` count the labelled rows with each of the different ``scores``. A
-    statistic counts only where it isolates bad rows sooner than every good one; its limit
-    lies halfway between the two.
+    statistic counts if the rows beyond its limit are bad almost without exception, however
+    few of all bad rows they are; at most ``spare`` may be good. The limit lies halfway to
+    the next lower score.
     """
-    highest = scores[good > 0].max()
-    beyond = scores > highest
-    # Less than a fifth of the bad rows beyond the good ones may be chance.
-    telling = bad[beyond].sum() > 0.2 * bad.sum()
-    return float((highest + scores[beyond].min()) / 2) if telling else np.inf
+    if not len(scores):
+        return np.inf
+    order = np.argsort(-scores)
+    scores, good, bad = scores[order], np.cumsum(good[order]), np.cumsum(bad[order])
+    gain = np.where(good <= spare, bad - BAD_PER_GOOD * good, 0)
+    best = int(gain.argmax())
+    if gain[best] <= 0 or best + 1 == len(scores):
+        return np.inf
+    # Chernoff's bound on drawing rows as bad as these from all labelled ones.
+    rows, everything = good[best] + bad[best], good[-1] + bad[-1]
+    surprise = sum(part[best] * np.log(part[best] / rows * everything / part[-1]) for part in (good, bad) if part[best])
+    return float((scores[best] + scores[best + 1]) / 2) if surprise > np.log(CHANCE) else np.inf
 
 
 def measured_documents(docs: DataFrame) -> DataFrame:
@@ -207,20 +221,26 @@ def fit_rules(measured: DataFrame, labels: DataFrame, sample_size: int = 4000) -
     if not good.any():
         return None
     forests = fit_forests(np.array(sample["shares"].tolist()), good)
-    unlimited = FittedRules(forests, [np.inf] * len(forests))
+    fitted, known = FittedRules(forests, []), np.full(len(forests), np.inf)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                scores = unlimited.scores(np.array(batch["shares"].tolist()))
-                yield pd.DataFrame({"statistic": np.tile(np.arange(len(forests)), len(batch)), "score": scores.ravel(),
-                                    "good": np.repeat(batch["good"].to_numpy(bool), len(forests))})
-
-    # A forest has only as many different scores as splits, however many rows are labelled.
-    counted = rows.select("shares", "good").mapInPandas(score, "statistic int, score double, good boolean").groupBy(
-        "statistic", "score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas()
-    parts = (counted[counted["statistic"] == i] for i in range(len(forests)))
-    return FittedRules(forests, [refusal_limit(*(part[c].to_numpy() for c in ("score", "good", "bad"))) for part in parts])
+                scores = fitted.scores(np.array(batch["shares"].tolist()))
+                left = (scores <= known).all(axis=1)
+                yield pd.DataFrame({"statistic": np.tile(np.arange(len(forests)), left.sum()), "score": scores[left].ravel(),
+                                    "good": np.repeat(batch["good"].to_numpy(bool)[left], len(forests))})
+
+    # Good rows are refused, as mislabelled ones, only for junk that no other limit catches.
+    for share in (0, MAX_GOOD_SHARE):
+        # A forest has only as many different scores as splits, however many rows are labelled.
+        counted = rows.select("shares", "good").mapInPandas(score, "statistic int, score double, good boolean").groupBy(
+            "statistic", "score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas()
+        spare = max(1, share * counted["good"].sum() / len(forests)) if share else 0
+        parts = (counted[counted["statistic"] == i] for i in range(len(forests)))
+        found = [refusal_limit(*(part[c].to_numpy() for c in ("score", "good", "bad")), spare) for part in parts]
+        known = np.minimum(known, found)
+    return FittedRules(forests, known.tolist())
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 4000) -> DataFrame:

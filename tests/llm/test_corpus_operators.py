@@ -264,6 +264,16 @@ def test_rule_limits_heed_labelled_rows_outside_the_sample(spark):
     assert all(r.kept == (r.doc_id % 2 == 1 or r.doc_id >= 1000) for r in verdicts)
 
 
+def test_rule_limits_go_by_precision():
+    limit = lambda *rows: quality_rules.refusal_limit(*map(np.array, zip(*rows)), spare=9)
+    # Score, good rows and bad rows: a rare kind of junk, also beside one mislabelled row.
+    assert limit((0.4, 9000, 900), (0.5, 100, 10), (0.7, 0, 40)) == pytest.approx(0.6)
+    assert limit((0.7, 0, 40), (0.4, 9000, 900), (0.5, 100, 10), (0.8, 1, 0)) == pytest.approx(0.6)
+    # A few bad rows ahead may be chance; many good ones among them are no junk.
+    assert limit((0.4, 500, 400), (0.7, 0, 3)) == np.inf
+    assert limit((0.4, 9000, 900), (0.7, 20, 40)) == np.inf
+
+
 def test_rule_counts():
     text = "a b c\na b c\n\n x# \n x# \na b d"
     counts, _ = quality_rules.rule_statistics(text, quality_rules.WordCodes())
