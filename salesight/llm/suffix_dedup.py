@@ -8,6 +8,8 @@ whatever surrounds them. Neighbouring strings mostly share theirs and travel as
 1. Stretches are compared by digest. All but the first copy of a stretch are repeats.
 2. Stretches whose gram occurs in different surroundings may overlap in part. Only their
    text goes to the shards, whose suffix arrays are built by induced sorting.
+   Where one gram has more text than a shard holds, its ``length``-byte strings are dealt
+   out again, each by its own hash, and compared like stretches.
 3. The repeats of each document are united and cut out.
 """
 
@@ -134,8 +136,19 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("doc"),
                         F.hash("text").alias("version"), F.coalesce("text", F.lit("")).cast("binary").alias("bytes"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def dealt(found: np.ndarray) -> pd.DataFrame:
         """Stretches per bucket; ``later`` are those that repeat one of the same batch."""
+        found, later = _first_and_later(found)
+        # Known repeats need no comparison: spread by document, they fill no gram's task.
+        bucket = (np.where(later, found["doc"].astype(np.uint64), found["gram"]) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((later, bucket))
+        found, bucket, later = found[order], bucket[order], later[order]
+        parts = np.flatnonzero(np.diff(bucket * 2 + later)) + 1
+        return pd.DataFrame([(int(b[0]), bool(late[0]), part.tobytes()) for b, late, part in zip(
+            np.split(bucket, parts), np.split(later, parts), np.split(found, parts)) if len(part)],
+            columns=["bucket", "later", "packed"])
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sizes = batch["bytes"].map(len).to_numpy()
             doc, version = batch["doc"].to_numpy(), batch["version"].to_numpy()
@@ -145,15 +158,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
                 views = [memoryview(t) for t in slab]
                 found.append(np.array([(gram, xxhash.xxh3_64_intdigest(views[t][a:b]), doc[rows[t]],
                                         version[rows[t]], a, b) for t, a, b, gram in stretches(slab, length)], STRETCH))
-            found, later = _first_and_later(np.concatenate(found))
-            # Known repeats need no comparison: spread by document, they fill no gram's task.
-            bucket = (np.where(later, found["doc"].astype(np.uint64), found["gram"]) % np.uint64(buckets)).astype(np.int64)
-            order = np.lexsort((later, bucket))
-            found, bucket, later = found[order], bucket[order], later[order]
-            parts = np.flatnonzero(np.diff(bucket * 2 + later)) + 1
-            yield pd.DataFrame([(int(b[0]), bool(late[0]), part.tobytes()) for b, late, part in zip(
-                np.split(bucket, parts), np.split(later, parts), np.split(found, parts)) if len(part)],
-                columns=["bucket", "later", "packed"])
+            yield dealt(np.concatenate(found))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         """Repeated stretches (no gram), and those whose gram has other surroundings too."""
@@ -166,17 +171,22 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         varied = np.bincount(which, weights=kinds)[which] > 1 if len(first) else kinds
         return pd.concat([_frame(np.concatenate([later, found[again]]), False), _frame(first[varied], True)])
 
-    spans = staged(texts.select("doc", "version", "bytes").mapInPandas(cut, "bucket int, later boolean, packed binary")
+    packed_schema = "bucket int, later boolean, packed binary"
+    spans = staged(texts.select("doc", "version", "bytes").mapInPandas(cut, packed_schema)
                    .groupBy("bucket").applyInPandas(compare, SPAN_SCHEMA), "repeat-spans")
 
     # Texts of the stretches that may overlap in part, dealt to shards by their gram.
     unsure = spans.where("gram is not null").distinct()
     weight = unsure.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
     shards = max(8, -(-2 * weight // SHARD))
-    unsure = unsure.groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "start", "end")).alias("parts"))
+    large = (unsure.groupBy("gram").agg(F.sum(F.col("end") - F.col("start")).alias("weight"))
+             .where(F.col("weight") > SHARD).select("gram", F.lit(True).alias("large")))
+    # One row per SHARD bytes of text at most: small enough for every task.
+    unsure = unsure.join(F.broadcast(large), "gram", "left")
+    unsure = unsure.groupBy("doc", "version").agg(F.collect_list(F.struct("gram", "start", "end", "large")).alias("parts"))
     pieces = (texts.select("doc", "version", "bytes").join(unsure.hint("shuffle_hash"), ["doc", "version"])
               .select("doc", "version", "bytes", F.explode("parts").alias("part"))
-              .select(F.pmod("part.gram", F.lit(shards)).alias("shard"), "doc", "version", "part.start",
+              .select(F.pmod("part.gram", F.lit(shards)).alias("shard"), "part.large", "doc", "version", "part.start",
                       F.substring("bytes", F.col("part.start") + 1, F.col("part.end") - F.col("part.start")).alias("piece")))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
@@ -185,8 +195,22 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         return pd.DataFrame([(doc[t], version[t], start[t] + a, start[t] + b) for t, a, b in found],
                             columns=["doc", "version", "start", "end"])
 
-    partial = pieces.groupBy("shard").applyInPandas(search, "doc long, version int, start int, end int")
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each string of the pieces as a stretch of its own, whose gram is its hash."""
+        for batch in batches:
+            found = []
+            for doc, version, start, piece in zip(batch["doc"], batch["version"], batch["start"], batch["piece"]):
+                for at in range(len(piece) - length + 1):
+                    code = xxhash.xxh3_128_intdigest(piece[at:at + length])
+                    found.append((code >> 64, code & (2 ** 64 - 1), doc, version, start + at, start + at + length))
+            yield dealt(np.array(found, STRETCH))
+
+    partial = pieces.where("large is null").drop("large").groupBy("shard").applyInPandas(
+        search, "doc long, version int, start int, end int")
+    strings = (pieces.where("large").select("doc", "version", "start", "piece").mapInPandas(split, packed_schema)
+               .groupBy("bucket").applyInPandas(compare, SPAN_SCHEMA).where("gram is null"))
     cuts = (spans.where("gram is null").select("doc", "version", "start", "end").union(partial)
+            .union(strings.select("doc", "version", "start", "end"))
             .groupBy("doc", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -206,6 +206,22 @@ def test_repeated_strings_match_every_start(docs, nothing):
     assert suffix_dedup.drop_repeated_strings(nothing).count() == 0
 
 
+def test_strings_around_a_common_passage_fill_no_suffix_array(spark, monkeypatch):
+    passage = prose(60, 1)
+    texts = [(i, prose(30, 100 + i % 50) + passage + prose(30, 200 + i)) for i in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    expected = rows_of(suffix_dedup.drop_repeated_strings(docs), "doc_id", "kept", "n_removed", "n_spans")
+    search = suffix_dedup.repeated_in_shard
+
+    def bounded(pieces, *rest):
+        assert sum(map(len, pieces)) <= 4000
+        return search(pieces, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD", 1000)
+    monkeypatch.setattr(suffix_dedup, "repeated_in_shard", bounded)
+    assert rows_of(suffix_dedup.drop_repeated_strings(docs), "doc_id", "kept", "n_removed", "n_spans") == expected
+
+
 def test_packed_ids_round_trip():
     for top in (1, 2, 300, 40_000, 2 ** 32):
         for size in (0, 1, 59, 700):
