@@ -16,6 +16,7 @@ from salesight.llm.quality_rules import judge_documents
 from salesight.llm.site_style_tree import extract_main_text
 from salesight.llm.suffix_dedup import drop_repeated_strings
 from salesight.llm.token_codec import read_tokens, write_tokens
+from salesight.llm.url_filter import Rule, judge_urls
 from salesight.session import ensure_checkpoint_dir, new_run_id
 from salesight.sources.tables import read_table
 
@@ -82,3 +83,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     texts = extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+#: Site sections to block or allow whatever their names say.
+URL_RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"),
+             Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to fetch, by rules and by the words of their urls."""
+    pages = read_table(spark, folder, "pages")
+    texts = pages.select(F.regexp_replace("html", r"<[^<>]*>", " ").alias("text"))
+    return judge_urls(pages, texts, URL_RULES)
