@@ -20,6 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesight.llm.storage import staged
+
 #: Words in the names of sites that no training corpus wants: adult content, gambling,
 #: medicine and loan sellers, advertising and tracking, spam and stolen software.
 UNWANTED = (
@@ -64,11 +66,21 @@ def ruled(rules: Sequence[Rule], host: Column, path: Column) -> tuple[Column, Co
 
 
 def count_words(texts: DataFrame, size: int = VOCABULARY) -> dict[str, int]:
-    """The ``size`` most frequent words of a-z in the column ``text``, with their counts."""
+    """The most frequent words of a-z in the column ``text`` with their counts, ``size`` at most.
+
+    Words of about equal frequency are known together or not at all, so only the number of
+    words at each frequency has to be compared, not the words themselves.
+    """
     words = texts.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word")).where(
         F.length("word").between(1, LONGEST_WORD))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
-    return {row["word"]: row["count"] for row in top.collect()}
+    counts = staged(words.groupBy("word").count().withColumn("level", F.floor(8 * F.log2("count"))), "word-counts")
+    least, room = None, size
+    for level, found in counts.groupBy("level").agg(F.count("word")).orderBy(F.desc("level")).collect():
+        room -= found
+        if room < 0:
+            break
+        least = level
+    return {row["word"]: row["count"] for row in counts.where(F.col("level") >= F.lit(least)).collect()}
 
 
 class Splitter(dict):

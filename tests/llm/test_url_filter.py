@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from salesight.llm.url_filter import Rule, Splitter, judge_urls, url_parts
+from salesight.llm.url_filter import Rule, Splitter, count_words, judge_urls, url_parts
 
 RULES = (Rule("block", "net"), Rule("allow", "good.net", "/en/"))
 
@@ -16,6 +16,13 @@ def test_names_split_into_their_likeliest_words():
     assert split[""] == ()
 
 
+def test_most_frequent_words(spark):
+    texts = spark.createDataFrame([("the the the THE cat cat. a1dog",), ("cat",), (None,), ("z" * 30,)], "text string")
+    assert count_words(texts) == {"the": 4, "cat": 3, "a": 1, "dog": 1}
+    assert count_words(texts, 3) == {"the": 4, "cat": 3}
+    assert count_words(texts.limit(0)) == {}
+
+
 def test_url_parts(spark):
     urls = ["HTTP://WWW.Äa.Com/Path?x#y", "http://h#/p", "http://h?/p", "no address", None, "", "a://b://c/d", "://h/\n/x"]
     host, path = url_parts(F.col("url"))
