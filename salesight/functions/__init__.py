@@ -1,14 +1,15 @@
 """Column expressions: strict parsing, week dates, report arithmetic, record typing."""
 
 from .dates import DAY_FIRST_PATTERN, format_week_date, parse_week_date, restored_week
-from .metrics import exact, linear_step, percent_change, round_half_up
+from .exact import exact_mean, exact_sums, exact_total, exceeds_mean
+from .metrics import linear_step, percent_change, round_half_up
 from .parsing import (null_if_missing, parse_boolean, parse_double, parse_int,
                       parse_long)
 from .records import (REJECTION_REASONS, rejection_reason, split_record, typed_record, with_record_fields,
                       with_typed_record)
 
 __all__ = [
-    "DAY_FIRST_PATTERN", "exact", "format_week_date", "linear_step", "null_if_missing",
+    "DAY_FIRST_PATTERN", "exact_mean", "exact_sums", "exact_total", "exceeds_mean", "format_week_date", "linear_step", "null_if_missing",
     "parse_boolean", "parse_double", "parse_int", "parse_long", "parse_week_date",
     "percent_change", "round_half_up", "split_record", "typed_record", "with_typed_record",
     "REJECTION_REASONS", "rejection_reason", "with_record_fields", "restored_week",

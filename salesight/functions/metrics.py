@@ -10,17 +10,6 @@ from .parsing import as_column
 MONEY_PLACES = 2
 PERCENT_PLACES = 6
 
-# Covariate thresholds ("above the store's mean") are compared exactly: values and
-# means become decimals taken from the shortest text of each double, so a store
-# whose covariate never changes has no week above its mean, whatever order the
-# cluster happens to add the values in.
-EXACT_DECIMAL = "decimal(38,18)"
-
-# Money is added as exact decimals (from each amount's shortest text), so a mean
-# that lies exactly on a half cent rounds up whatever order the cluster adds the
-# amounts in, and equal averages stay equal across runs and partitionings.
-EXACT_MONEY = "decimal(38,10)"
-
 
 def round_half_up(x: str | Column, places: int) -> Column:
     """Round half away from zero on the decimal text of the value (1.005 -> 1.01)."""
@@ -36,8 +25,3 @@ def linear_step(latest: str | Column, previous: str | Column) -> Column:
     """Next point of the straight line through two consecutive observations."""
     latest_c = as_column(latest)
     return latest_c - as_column(previous) + latest_c
-
-
-def exact(x: str | Column) -> Column:
-    """A double as an exact decimal, for order-independent threshold tests."""
-    return as_column(x).cast(EXACT_DECIMAL)

@@ -9,10 +9,10 @@ rows only: the department table is summed before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import exact, percent_change, round_half_up
+from ..functions import exact_sums, exact_total, exceeds_mean, percent_change, round_half_up
 from ..functions.metrics import PERCENT_PLACES
 from .weekly import weekly_totals
 
@@ -20,12 +20,9 @@ LIFT_COLUMNS = ("store", "percent_change")
 SUMMARY_COLUMNS = ("max_change", "min_change", "average_change")
 
 
-def store_covariate_mean(features: DataFrame, x: str) -> DataFrame:
-    """Per store: the exact (decimal) mean of the non-NULL covariate ``x`` over
-    all its feature rows, weeks without sales included."""
-    return (features.where(F.col("store").isNotNull())
-            .groupBy("store")
-            .agg(F.avg(exact(x)).alias("mean_x")))
+def is_high(x: str) -> Column:
+    """Whether covariate ``x`` is strictly above its store's mean, given the exact sums of the store."""
+    return exceeds_mean(F.col(x), F.col(f"{x}_near"), F.col(f"{x}_far"), F.col(f"{x}_count"))
 
 
 def weekly_totals_with_features(sales: DataFrame, features: DataFrame,
@@ -48,10 +45,9 @@ def covariate_lifts(weekly: DataFrame, features: DataFrame, covariates: tuple[st
     measured small.
     """
     keyed = features.where(F.col("store").isNotNull())
-    means = keyed.groupBy("store").agg(*[F.avg(exact(x)).alias(f"mean_{x}") for x in covariates])
-    flagged = (keyed.where(F.col("date").isNotNull()).select("store", "date", *covariates).join(means, "store")
-               .select("store", "date", *[F.coalesce(exact(x) > F.col(f"mean_{x}"), F.lit(False)).alias(x)
-                                          for x in covariates]))
+    sums = exact_sums(keyed, ["store"], list(covariates))
+    flagged = (keyed.where(F.col("date").isNotNull()).select("store", "date", *covariates).join(sums, "store")
+               .select("store", "date", *[F.coalesce(is_high(x), F.lit(False)).alias(x) for x in covariates]))
     totals = (weekly.where(F.col("store").isNotNull() & F.col("date").isNotNull())
               .select("store", "date", "total_sales"))
     sums = [F.avg("total_sales").alias("baseline")]
@@ -168,12 +164,10 @@ def markdown_lift(sales: DataFrame, features: DataFrame) -> DataFrame:
 
 def weeks_above_store_mean(features: DataFrame, x: str = "fuel_price") -> DataFrame:
     """Feature rows whose covariate is strictly above their store's mean."""
-    means = store_covariate_mean(features, x)
-    return (features.where(F.col("store").isNotNull())
-            .select("store", "date", x)
-            .join(means, "store")
-            .where(exact(x) > F.col("mean_x"))
-            .select("store", "date", x, F.col("mean_x").cast("double").alias(f"store_mean_{x}")))
+    keyed = features.where(F.col("store").isNotNull())
+    mean = exact_total(F.col(f"{x}_near"), F.col(f"{x}_far"), F.col(f"{x}_count"))
+    return (keyed.select("store", "date", x).join(exact_sums(keyed, ["store"], [x]), "store").where(is_high(x))
+            .select("store", "date", x, mean.alias(f"store_mean_{x}")))
 
 
 def store_covariate_means(features: DataFrame) -> DataFrame:

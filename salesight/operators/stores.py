@@ -9,42 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import parse_week_date, round_half_up
+from ..functions import exact_mean, exact_total, parse_week_date, round_half_up
 from ..functions.metrics import MONEY_PLACES
-from .weekly import weekly_totals
+from .weekly import exact_weekly_totals, weekly_totals
 
 #: Width of the bands of average sales in which stores are ranked.
 RANK_BAND = 100.0
 
 
-def exact_store_means_from_weekly(weekly: DataFrame) -> DataFrame:
-    """Per store value (NULL included), from store-week totals: exact decimal
-    mean of its non-NULL weekly totals (``mean_exact``) and exact sum of its
-    sales (``total_exact``). Both are NULL for a store with an amount too large
-    for the decimal; ``mean_plain`` and ``total_plain`` are doubles and always set."""
-    fits = F.count("total_exact") == F.count("total_sales")
+def store_sums(weekly: DataFrame) -> DataFrame:
+    """Per store value (NULL included), from exact store-week totals: its number of non-NULL
+    weekly totals (``weeks``) and the exact sum of its sales (``near``, ``far``). ``plain``
+    and ``plain_total`` are doubles, set for a store with amounts that are not finite."""
+    odd = F.sum("not_finite") > 0
     return weekly.groupBy("store").agg(
-        F.when(fits, F.avg("total_exact")).alias("mean_exact"),
-        F.when(fits, F.sum("total_exact")).alias("total_exact"),
-        F.avg("total_sales").alias("mean_plain"), F.sum("total_sales").alias("total_plain"))
-
-
-def exact_store_means(sales: DataFrame) -> DataFrame:
-    return exact_store_means_from_weekly(weekly_totals(sales))
+        F.count("total_sales").alias("weeks"), F.sum("weekly_sales_near").alias("near"),
+        F.flatten(F.collect_list("weekly_sales_far")).alias("far"),
+        F.when(odd, F.avg("total_sales")).alias("plain"), F.when(odd, F.sum("total_sales")).alias("plain_total"))
 
 
 def store_means(sales: DataFrame) -> DataFrame:
     """Per store value (NULL included): unrounded mean of its non-NULL weekly
     totals (``mean_total``) and the sum of all its sales (``store_total``)."""
-    return exact_store_means(sales).select(
-        "store", F.coalesce(F.col("mean_exact").cast("double"), "mean_plain").alias("mean_total"),
-        F.coalesce(F.col("total_exact").cast("double"), "total_plain").alias("store_total"))
+    near, far = F.col("near"), F.col("far")
+    return store_sums(exact_weekly_totals(sales)).select(
+        "store", F.coalesce("plain", exact_total(near, far, F.col("weeks"))).alias("mean_total"),
+        F.coalesce("plain_total", exact_total(near, far)).alias("store_total"))
 
 
 def store_average_from_weekly(weekly: DataFrame) -> DataFrame:
-    return exact_store_means_from_weekly(weekly).select(
-        "store", F.coalesce(round_half_up("mean_exact", MONEY_PLACES).cast("double"),
-                            round_half_up("mean_plain", MONEY_PLACES)).alias("avg_sales"))
+    return store_sums(weekly).select("store", F.coalesce(
+        round_half_up("plain", MONEY_PLACES), exact_mean(F.col("near"), F.col("far"), F.col("weeks"))).alias("avg_sales"))
 
 
 def store_average_sales(sales: DataFrame) -> DataFrame:
@@ -53,7 +48,7 @@ def store_average_sales(sales: DataFrame) -> DataFrame:
     Departments are summed per store and week text first; the NULL store is its
     own row. Columns: store, avg_sales.
     """
-    return store_average_from_weekly(weekly_totals(sales))
+    return store_average_from_weekly(exact_weekly_totals(sales))
 
 
 def store_extremes(sales: DataFrame) -> DataFrame:

@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import parse_week_date
-from ..functions.metrics import EXACT_MONEY
+from ..functions import exact_sums, parse_week_date
 
 
 def weekly_totals(sales: DataFrame, key: str = "store", period: str = "date",
@@ -20,22 +19,35 @@ def weekly_totals(sales: DataFrame, key: str = "store", period: str = "date",
     """One row per (key, period text), NULL key and NULL period forming groups.
 
     Columns: key, period, ``total_sales`` (NULL sales skipped, NULL if all NULL),
-    ``total_exact`` (the same sum in exact decimal, NULL if a value is too large), ``rows``, ``holiday_sales``
-    (the sum over rows whose flag is true) and ``holiday_rows``. Columns a
-    caller does not use are pruned by the optimizer and never computed.
+    ``rows``, ``holiday_sales`` (the sum over rows whose flag is true) and
+    ``holiday_rows``. Columns a caller does not use are pruned by the optimizer and
+    never computed.
     """
     v = F.col(measure)
     is_flagged = F.col(flag) == F.lit(True)
     return sales.groupBy(key, period).agg(
         F.sum(v).alias("total_sales"),
-        # NULL where an amount is too large for the decimal; readers then use total_sales.
-        F.when(F.count(v.try_cast(EXACT_MONEY)) == F.count(v), F.sum(v.try_cast(EXACT_MONEY))).alias("total_exact"),
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(is_flagged, v)).alias("holiday_sales"),
         F.count(F.when(is_flagged, F.lit(1))).alias("holiday_rows"),
     )
 
 
+def exact_weekly_totals(sales: DataFrame) -> DataFrame:
+    """Store-week totals with exact sums, for averages that are rounded to cents.
+
+    Columns: store, date, ``total_sales``, ``holiday_sales`` and ``holiday_rows`` as in
+    ``weekly_totals``; the exact sum in ``weekly_sales_near`` and ``weekly_sales_far``; and
+    ``not_finite``, the amounts that are NaN or infinite, which no exact sum can hold.
+    """
+    v, is_flagged = F.col("weekly_sales"), F.col("is_holiday") == F.lit(True)
+    return exact_sums(
+        sales, ["store", "date"], ["weekly_sales"],
+        total_sales=(F.sum(v), "sum"), holiday_sales=(F.sum(F.when(is_flagged, v)), "sum"),
+        holiday_rows=(F.count(F.when(is_flagged, F.lit(1))), "sum"),
+        not_finite=(F.count_if(F.isnan(v) | (F.abs(v) == float("inf"))), "sum")).drop("weekly_sales_count")
+
+
 def store_weekly_totals(sales: DataFrame) -> DataFrame:
     """store, date, total_sales, rows."""
     return weekly_totals(sales).select("store", "date", "total_sales", "rows")

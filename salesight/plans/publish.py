@@ -16,7 +16,7 @@ from ..operators.lift import (covariate_lifts, holiday_lift_from_weekly, one_cov
 from ..operators.quality import table_counts
 from ..operators.stores import extremes_of_averages, store_average_from_weekly
 from ..operators.timeseries import next_week_from_weekly
-from ..operators.weekly import weekly_totals
+from ..operators.weekly import exact_weekly_totals
 from .warehouse import Warehouse
 
 REPORTS = (
@@ -49,10 +49,7 @@ def publish_reports(sales: DataFrame, features: DataFrame, warehouse: Warehouse)
     """Write every result set as a table named after it; return result_set and
     row_count per table. A rerun replaces the tables, it never appends. They switch
     once all are written, so a failure before leaves the old reports in place."""
-    weekly_path, weekly = warehouse.stage(
-        WEEKLY_SNAPSHOT,
-        weekly_totals(sales).select("store", "date", "total_sales", "total_exact",
-                                    "holiday_sales", "holiday_rows"))
+    weekly_path, weekly = warehouse.stage(WEEKLY_SNAPSHOT, exact_weekly_totals(sales))
     lifts_path, lifts = warehouse.stage(LIFTS_SNAPSHOT, covariate_lifts(weekly, features, COVARIATES))
     written = {WEEKLY_SNAPSHOT: (weekly_path, weekly.schema), LIFTS_SNAPSHOT: (lifts_path, lifts.schema)}
     for name, df in report_result_sets(weekly, lifts).items():

@@ -3,6 +3,9 @@
 import contextlib
 import datetime as dt
 import io
+import math
+
+import pytest
 
 from salesight.operators import stats
 from salesight.functions import parse_double, parse_long, parse_week_date, typed_record
@@ -174,3 +177,32 @@ def test_one_huge_amount_leaves_the_other_stores_exact(spark):
                                   "store long, dept int, date string, weekly_sales double, is_holiday boolean")
     found = {r.store: r.avg_sales for r in stores.store_average_sales(sales).collect()}
     assert found == {1: 2.01, 2: 1e30}
+
+
+def test_two_huge_amounts_in_one_week(spark):
+    sales = sales_df(spark, [(1, 1, "01/01/2021", 9e27, False), (1, 2, "01/01/2021", 9e27, True),
+                             (2, 1, "01/01/2021", 9e27, False), (2, 2, "01/01/2021", 2.005, False),
+                             (2, 3, "01/01/2021", -9e27, False), (3, 1, "01/01/2021", 1e308, False),
+                             (3, 1, "08/01/2021", 1e308, False), (4, 1, "01/01/2021", float("nan"), False)])
+    found = dict(collect(stores.store_average_sales(sales.where("store < 4"))))
+    assert found == {1: 1.8e28, 2: 2.01, 3: 1e308}
+    assert collect(stores.store_extremes(sales.where("store < 3"))) == [(1, 1.8e28, 2, 2.01)]
+    assert math.isnan(dict(collect(stores.store_average_sales(sales)))[4])
+
+
+@pytest.mark.parametrize("huge", [1e21, 1.5e300, 1e-30])
+def test_covariates_of_any_size_have_high_weeks(spark, huge):
+    sales = sales_df(spark, [(s, 1, f"{d:02d}/01/2021", 10.0 * d, False) for s in (1, 2, 3) for d in (1, 8, 15)])
+    # Store 1 never changes; store 2 has one outlier; store 3's middle value is its exact mean.
+    values = {1: (huge, huge, huge), 2: (huge, 3.1, 3.2), 3: (huge, 2 * huge, 3 * huge)}
+    features = features_df(spark, [(s, f"{d:02d}/01/2021", x, x, x, x, False)
+                                   for s, xs in values.items() for d, x in zip((1, 8, 15), xs)])
+    high = {2: 115.0 if huge < 1 else 10.0, 3: 150.0}
+    expected = [(s, round((h / 80 - 1) * 100, 6)) for s, h in high.items()]
+    for x in ("fuel_price", "temperature", "unemployment", "cpi"):
+        assert_same_rows(collect(lift.covariate_lift(sales, features, x)), expected)
+        changes = [change for _, change in expected]
+        assert_same_rows(collect(lift.covariate_lift_summary(sales, features, x)),
+                         [(max(changes), min(changes), sum(changes) / 2)])
+    above = lift.weeks_above_store_mean(features).select("store", "fuel_price").collect()
+    assert sorted(map(tuple, above)) == sorted([(3, 3 * huge)] + ([(2, 3.1), (2, 3.2)] if huge < 1 else [(2, huge)]))
