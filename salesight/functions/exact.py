@@ -16,23 +16,20 @@ from pyspark.sql import functions as F
 
 PART = "decimal(27,10)"
 SUM = "decimal(38,10)"
-_UNITS = "decimal(38,0)"
-#: Where a sum of higher bins outweighs all that lower bins can hold.
-_DECIDED = Decimal("2e37")
+UNITS = "decimal(38,0)"
 
 
-def bin_and_part(x: Column) -> tuple[Column, Column]:
-    """The bin of a double and its amount there; both NULL for NULL, NaN and infinities."""
-    finite = F.abs(x) < float("inf")
-    near = x.try_cast(PART)
-    is_near = F.coalesce((near.cast("double") == x) & (F.abs(x) < 1e17), F.lit(False))
+def bin_and_part(x: str) -> tuple[str, str]:
+    """SQL for the bin of column ``x`` and its amount there; NULL for NULL, NaN and infinities."""
+    near = f"try_cast({x} as {PART})"
+    is_near = f"cast({near} as double) = {x} and abs({x}) < 1e17D"
     # The text is "123.45" from 0.001 to 10 million and "1.2345E-7" elsewhere.
-    text = x.cast("string")
-    exponent = F.when(F.contains(text, F.lit("E")), F.substring_index(text, "E", -1).cast("int"))
-    place = F.coalesce(F.floor((exponent - 7) / 10).cast("int"), F.lit(-1))
-    moved = F.concat(F.substring_index(text, "E", 1), F.lit("E"), F.coalesce(exponent, F.lit(0)) - 10 * place)
-    return (F.when(finite, F.when(is_near, 0).otherwise(place)),
-            F.when(finite, F.when(is_near, near).otherwise(moved.try_cast(PART))))
+    exponent = f"case when {x} like '%E%' then cast(substring_index({x}, 'E', -1) as int) end"
+    place = f"coalesce(cast(floor(({exponent} - 7) / 10) as int), -1)"
+    moved = f"substring_index({x}, 'E', 1) || 'E' || (coalesce({exponent}, 0) - 10 * {place})"
+    finite = f"abs({x}) < double('Infinity')"
+    return (f"case when {is_near} then 0 when {finite} then {place} end",
+            f"case when {is_near} then {near} when {finite} then try_cast({moved} as {PART}) end")
 
 
 def exact_sums(rows: DataFrame, keys: list[str], values: list[str], **others: tuple[Column, str]) -> DataFrame:
@@ -47,7 +44,7 @@ def exact_sums(rows: DataFrame, keys: list[str], values: list[str], **others: tu
         # Amounts in whole cents, by far the most, are added as integers.
         cents = F.rint(x * 100)
         is_cents = (cents / 100 == x) & (F.abs(x) < 1e7)
-        place, part = bin_and_part(x)
+        place, part = (F.expr(text) for text in bin_and_part(v))
         columns += [F.when(is_cents, 0).otherwise(place).alias(f"{v}_bin"), F.when(~is_cents, part).alias(f"{v}_part"),
                     F.when(is_cents, cents.cast("long")).alias(f"{v}_cents")]
         of_parts, of_cents = F.sum(f"{v}_part").cast(SUM), (F.sum(f"{v}_cents") * F.lit(Decimal("0.01"))).cast(SUM)
@@ -65,71 +62,55 @@ def exact_sums(rows: DataFrame, keys: list[str], values: list[str], **others: tu
     return per_bin.groupBy(*keys).agg(*out, *[getattr(F, merge)(name).alias(name) for name, (_, merge) in others.items()])
 
 
-def _whole(number: Decimal) -> Column:
-    return F.lit(f"{number:f}").cast(f"decimal({len(f'{number:f}')},0)")
-
-
-def _bins(near: Column, far: Column, *more: Column) -> Column:
+def _bins(near: str, far: str, more: str = "") -> str:
     """All bins, highest first, with their amounts as whole numbers of 10^(10 bin - 10)."""
-    ten = _whole(Decimal(10 ** 10))
-    first = F.struct(F.lit(0).alias("bin"), F.coalesce(near, F.lit(0)).cast(SUM).alias("amount"))
-
-    def whole(part: Column) -> Column:
-        floor = F.floor(part["amount"])
-        rest = (part["amount"] - floor).cast("decimal(11,10)") * ten
-        return F.struct(part["bin"].alias("bin"), (floor * ten + rest.cast(_UNITS)).cast(_UNITS).alias("units"))
+    return f"""sort_array(transform(
+        concat(array(struct(0 as bin, cast(coalesce({near}, 0) as {SUM}) as amount) {more}), {far}),
+        p -> struct(p.bin as bin, cast(floor(p.amount) * 10000000000BD
+                                       + cast(pmod(p.amount, 1BD) * 10000000000BD as decimal(11,0)) as {UNITS}) as units)), false)"""
 
-    return F.sort_array(F.transform(F.concat(F.array(first, *more), far), whole), asc=False)
 
+def _folded(bins: str) -> str:
+    """The sum of all bins in units of the lowest, or beyond 2e37 of them if it is too large.
 
-def _folded(bins: Column) -> Column:
-    """The sum of all bins in units of the lowest, or beyond ``_DECIDED`` if it is too large."""
-    def step(total: Column, part: Column) -> Column:
-        gap, units = total["bin"] - part["bin"], total["units"]
-        decided = (F.signum(units).cast("int") * _whole(_DECIDED)).cast(_UNITS)
-        raised = F.when(gap == 0, units)
-        for bins_up in (1, 2, 3):
-            factor = Decimal(10) ** (10 * bins_up)
-            raised = raised.when((gap == bins_up) & (F.abs(units) < _whole(_DECIDED / factor)),
-                                 (units * _whole(factor)).cast(_UNITS))
-        return F.struct(part["bin"].alias("bin"), (raised.otherwise(decided) + part["units"]).cast(_UNITS).alias("units"))
+    From 2e37 on, higher bins outweigh all that lower bins can hold, so the sign is right.
+    """
+    def lifted(bins_up: int) -> str:
+        return (f"when t.bin - p.bin = {bins_up} and abs(t.units) < {2 * 10 ** (37 - 10 * bins_up)}BD "
+                f"then cast(t.units * {10 ** (10 * bins_up)}BD as {UNITS})")
 
-    start = F.struct(F.get(bins, F.lit(0))["bin"].alias("bin"), F.lit(0).cast(_UNITS).alias("units"))
-    return F.aggregate(bins, start, step)["units"]
+    return f"""aggregate({bins}, struct(0 as bin, cast(0 as {UNITS}) as units), (t, p) -> struct(p.bin as bin, cast(
+        case when t.units = 0 or t.bin = p.bin then t.units {lifted(1)} {lifted(2)} {lifted(3)}
+             else cast(sign(t.units) as int) * {2 * 10 ** 37}BD end + p.units as {UNITS}) as units)).units"""
 
 
-def exceeds_mean(x: Column, near: Column, far: Column, count: Column) -> Column:
-    """Whether a double is strictly above the mean of ``count`` doubles with that exact sum."""
+def exceeds_mean(x: str) -> Column:
+    """Whether column ``x`` is strictly above its key's mean, given the columns of its ``exact_sums``."""
     place, part = bin_and_part(x)
-    n = count.cast("decimal(10,0)")
-    times = (part * n).cast(SUM)
-    apart = F.struct(place.alias("bin"), (-times).cast(SUM).alias("amount"))
-    return F.when((F.size(far) == 0) & (place == 0), times > near).otherwise(_folded(_bins(near, far, apart)) < 0)
+    apart = _folded(_bins(f"{x}_near", f"{x}_far", ", struct(o.bin as bin, cast(-o.times as decimal(38,10)) as amount)"))
+    # The array of one binds the value, so that it is planned and computed once.
+    return F.expr(f"""transform(
+        array(struct({place} as bin, cast({part} * cast({x}_count as decimal(10,0)) as {SUM}) as times)),
+        o -> case when size({x}_far) = 0 and o.bin = 0 then o.times > {x}_near else {apart} < 0 end)[0]""")
 
 
-def exact_total(near: Column, far: Column, count: Column | int = 1) -> Column:
+def exact_total(near: str, far: str, count: str = "1") -> Column:
     """The sum, or the mean of ``count`` amounts, as a double."""
-    def add(total: Column, part: Column) -> Column:
-        return total + part["units"].cast("double") / count * F.pow(F.lit(10.0), 10 * part["bin"] - 10)
-
-    return F.when(F.size(far) == 0, near.cast("double") / count).otherwise(
-        F.aggregate(_bins(near, far), F.lit(0.0), add))
+    return F.expr(f"""case when size({far}) = 0 then cast({near} as double) / {count} else aggregate({_bins(near, far)}, 0D,
+        (t, p) -> t + cast(p.units as double) / {count} * power(10D, 10 * p.bin - 10)) end""")
 
 
-def exact_mean(near: Column, far: Column, count: Column) -> Column:
+def exact_mean(near: str, far: str, count: str) -> Column:
     """The mean in whole cents as a double, half cents rounded away from zero.
 
     Where amounts of several bins meet, the mean is rounded to 20 places before.
     """
-    n = count.cast("decimal(10,0)")
-    simple = F.round(near.try_cast(PART) / n, 2).cast("double")
-    finer = F.aggregate(F.filter(far, lambda part: part["bin"] < -1), F.lit(0.0), lambda total, part: (
-        total + part["amount"].cast("double") * F.pow(F.lit(10.0), 10 * (part["bin"] + 1))))
-    last = F.struct(F.lit(-1).alias("bin"), finer.cast(SUM).alias("amount"))
-    units = _folded(_bins(near, F.filter(far, lambda part: part["bin"] >= -1), last))
-    cent = (n * _whole(Decimal(10 ** 18))).cast("decimal(29,0)")
-    rest = F.abs(units) % cent
-    cents = ((F.abs(units) - rest) / cent).cast("decimal(20,0)") + F.when(rest * 2 >= cent, 1).otherwise(0)
-    small = F.when(F.abs(units) < _whole(_DECIDED / 4), F.signum(units) * cents.cast("double") / 100)
-    return F.when(F.size(far) == 0, F.coalesce(simple, F.round(exact_total(near, far, count), 2))).otherwise(
-        F.coalesce(small, F.round(exact_total(near, far, count), 2)))
+    n = f"cast({count} as decimal(10,0))"
+    finer = f"""aggregate(filter({far}, p -> p.bin < -1), 0D,
+        (t, p) -> t + cast(p.amount as double) * power(10D, 10 * (p.bin + 1)))"""
+    units = _folded(_bins(near, f"filter({far}, p -> p.bin >= -1)", f", struct(-1 as bin, cast({finer} as {SUM}) as amount)"))
+    cent = f"({n} * {10 ** 18}BD)"
+    return F.coalesce(F.expr(f"""case when size({far}) = 0 then cast(round(try_cast({near} as {PART}) / {n}, 2) as double)
+        else transform(array({units}), u -> case when abs(u) < {5 * 10 ** 36}BD then sign(u) * double(
+            cast((abs(u) - abs(u) % {cent}) / {cent} as decimal(20,0)) + int(abs(u) % {cent} * 2 >= {cent})) / 100 end)[0] end"""),
+        F.round(exact_total(near, far, count), 2))

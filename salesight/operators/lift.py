@@ -9,7 +9,7 @@ rows only: the department table is summed before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import exact_sums, exact_total, exceeds_mean, percent_change, round_half_up
@@ -20,11 +20,6 @@ LIFT_COLUMNS = ("store", "percent_change")
 SUMMARY_COLUMNS = ("max_change", "min_change", "average_change")
 
 
-def is_high(x: str) -> Column:
-    """Whether covariate ``x`` is strictly above its store's mean, given the exact sums of the store."""
-    return exceeds_mean(F.col(x), F.col(f"{x}_near"), F.col(f"{x}_far"), F.col(f"{x}_count"))
-
-
 def weekly_totals_with_features(sales: DataFrame, features: DataFrame,
                                 columns: tuple[str, ...] = ("temperature", "fuel_price", "cpi",
                                                             "unemployment", "is_holiday")) -> DataFrame:
@@ -47,7 +42,7 @@ def covariate_lifts(weekly: DataFrame, features: DataFrame, covariates: tuple[st
     keyed = features.where(F.col("store").isNotNull())
     sums = exact_sums(keyed, ["store"], list(covariates))
     flagged = (keyed.where(F.col("date").isNotNull()).select("store", "date", *covariates).join(sums, "store")
-               .select("store", "date", *[F.coalesce(is_high(x), F.lit(False)).alias(x) for x in covariates]))
+               .select("store", "date", *[F.coalesce(exceeds_mean(x), F.lit(False)).alias(x) for x in covariates]))
     totals = (weekly.where(F.col("store").isNotNull() & F.col("date").isNotNull())
               .select("store", "date", "total_sales"))
     sums = [F.avg("total_sales").alias("baseline")]
@@ -165,8 +160,8 @@ def markdown_lift(sales: DataFrame, features: DataFrame) -> DataFrame:
 def weeks_above_store_mean(features: DataFrame, x: str = "fuel_price") -> DataFrame:
     """Feature rows whose covariate is strictly above their store's mean."""
     keyed = features.where(F.col("store").isNotNull())
-    mean = exact_total(F.col(f"{x}_near"), F.col(f"{x}_far"), F.col(f"{x}_count"))
-    return (keyed.select("store", "date", x).join(exact_sums(keyed, ["store"], [x]), "store").where(is_high(x))
+    mean = exact_total(f"{x}_near", f"{x}_far", f"{x}_count")
+    return (keyed.select("store", "date", x).join(exact_sums(keyed, ["store"], [x]), "store").where(exceeds_mean(x))
             .select("store", "date", x, mean.alias(f"store_mean_{x}")))
 
 

@@ -31,15 +31,14 @@ def store_sums(weekly: DataFrame) -> DataFrame:
 def store_means(sales: DataFrame) -> DataFrame:
     """Per store value (NULL included): unrounded mean of its non-NULL weekly
     totals (``mean_total``) and the sum of all its sales (``store_total``)."""
-    near, far = F.col("near"), F.col("far")
     return store_sums(exact_weekly_totals(sales)).select(
-        "store", F.coalesce("plain", exact_total(near, far, F.col("weeks"))).alias("mean_total"),
-        F.coalesce("plain_total", exact_total(near, far)).alias("store_total"))
+        "store", F.coalesce("plain", exact_total("near", "far", "weeks")).alias("mean_total"),
+        F.coalesce("plain_total", exact_total("near", "far")).alias("store_total"))
 
 
 def store_average_from_weekly(weekly: DataFrame) -> DataFrame:
     return store_sums(weekly).select("store", F.coalesce(
-        round_half_up("plain", MONEY_PLACES), exact_mean(F.col("near"), F.col("far"), F.col("weeks"))).alias("avg_sales"))
+        round_half_up("plain", MONEY_PLACES), exact_mean("near", "far", "weeks")).alias("avg_sales"))
 
 
 def store_average_sales(sales: DataFrame) -> DataFrame:
