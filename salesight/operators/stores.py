@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import exact_mean, exact_total, parse_week_date, round_half_up
 from ..functions.metrics import MONEY_PLACES
+from ..sources.landing import SCAN_STORES_FILE_SQL, scan_stores_file
 from .weekly import exact_weekly_totals, weekly_totals
 
 #: Width of the bands of average sales in which stores are ranked.
@@ -157,6 +158,21 @@ def orphan_sales_stores(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return per_store.join(stores.select("store"), "store", "left_anti")
 
 
+def merged_stores(master: DataFrame, lines: DataFrame) -> DataFrame:
+    """The store master with delivered store files merged in, one row per store.
+
+    Of several deliveries of a store the latest line counts; values that it lacks stay as
+    they were. ``change`` is new, changed, unchanged or not_delivered.
+    """
+    latest = (scan_stores_file(lines, ("line_id",)).where(F.col("store").isNotNull()).groupBy("store")
+              .agg(F.max_by(F.struct("type", "size"), "line_id").alias("new")))
+    both = master.select("store", F.struct("type", "size").alias("old")).join(latest, "store", "full")
+    merged = both.withColumn("now", F.struct(*[F.coalesce(f"new.{c}", f"old.{c}").alias(c) for c in ("type", "size")]))
+    change = (F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "not_delivered")
+              .when(F.col("now").eqNullSafe(F.col("old")), "unchanged").otherwise("changed"))
+    return merged.select("store", "now.*", change.alias("change"))
+
+
 _WEEKLY_CTE = """
 w as (select store, date, sum(cast(cast(weekly_sales as varchar) as decimal(38,10))) as t
       from dept_weekly group by store, date),
@@ -226,3 +242,13 @@ with d as (select store, weekly_sales, case when regexp_full_match(date, '[0-9]{
 select upper(trim(s.type)) as store_type, week_date, count(distinct d.store) as stores, sum(weekly_sales) as total_sales
 from d join stores s on s.store = d.store where week_date is not null group by 1, 2
 """
+
+MERGED_STORES_SQL = f"""
+with d as (select s.store, s.type, s.size from ({SCAN_STORES_FILE_SQL}) s join landing_lines using (file, line_no)
+           where s.store is not null qualify row_number() over (partition by s.store order by line_id desc) = 1)
+select store, coalesce(d.type, m.type) as type, coalesce(d.size, m.size) as size,
+       case when m.store is null then 'new' when d.store is null then 'not_delivered'
+            when d.type <> m.type or d.size <> m.size or (m.type is null and d.type is not null)
+                 or (m.size is null and d.size is not null) then 'changed' else 'unchanged' end as change
+from stores m full join d using (store)
+"""

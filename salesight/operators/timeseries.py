@@ -10,13 +10,15 @@ only k rows per store on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import linear_step, parse_week_date, percent_change, round_half_up
 from ..functions.metrics import MONEY_PLACES
 from .weekly import weekly_totals
 
+FORECAST_METHODS = ("straight_line", "moving_average", "exponential_smoothing", "seasonal_naive")
+
 
 def dated_weekly_totals(sales: DataFrame, keep_null_totals: bool = True) -> DataFrame:
     """store, date, week_date, total_sales for non-NULL store and parseable week."""
@@ -210,6 +212,43 @@ def exponential_smoothing_forecast(sales: DataFrame, alpha: float = 0.3) -> Data
     )
 
 
+def forecast_backtest(sales: DataFrame, alpha: float = 0.3) -> DataFrame:
+    """How well each method would have forecast the store's past weeks, four rows a store.
+
+    Every week with the week before and the same week a year before is forecast from the
+    weeks before it alone. ``mean_error`` above 0 means that a method forecasts too much;
+    ``method_rank`` 1 has the least mean absolute error.
+
+    A store's totals meet once, in one array; what follows needs no further shuffle.
+    """
+    def next_level(state: Column, week: Column) -> Column:
+        level = F.coalesce(alpha * week["total_sales"] + (1 - alpha) * F.element_at(state, -1), week["total_sales"])
+        return F.concat(state, F.array(level))
+
+    history = (dated_weekly_totals(sales, keep_null_totals=False).groupBy("store")
+               .agg(F.sort_array(F.collect_list(F.struct("week_date", "total_sales"))).alias("weeks")))
+    # The first level stands before the first week, where there is none yet.
+    levels = F.aggregate("weeks", F.array(F.lit(None).cast("double")), next_level)
+    weeks = history.select("store", F.posexplode("weeks").alias("i", "week"), levels.alias("levels")).select(
+        "store", "week.*", F.get("levels", F.col("i")).alias("exponential_smoothing"))
+    order = Window.partitionBy("store").orderBy("week_date")
+    year_before = Window.partitionBy("store").orderBy(_day_number("week_date")).rangeBetween(-364, -364)
+    forecasts = weeks.select(
+        "store", "week_date", "total_sales", "exponential_smoothing",
+        F.lag("week_date").over(order).alias("latest_week"),
+        (2 * F.lag("total_sales").over(order) - F.lag("total_sales", 2).over(order)).alias("straight_line"),
+        F.avg("total_sales").over(order.rowsBetween(-4, -1)).alias("moving_average"),
+        F.max("total_sales").over(year_before).alias("seasonal_naive"))
+    tested = forecasts.where((F.datediff("week_date", "latest_week") == 7) & F.col("seasonal_naive").isNotNull())
+    errors = {method: F.col(method) - F.col("total_sales") for method in FORECAST_METHODS}
+    per_store = tested.groupBy("store").agg(F.count(F.lit(1)).alias("test_weeks"), *[
+        F.struct(F.lit(method).alias("method"), F.avg(F.abs(error)).alias("mean_abs_error"),
+                 F.avg(error).alias("mean_error")).alias(method) for method, error in errors.items()])
+    rows = per_store.select("store", "test_weeks", F.inline(F.array(*FORECAST_METHODS)))
+    rank = F.rank().over(Window.partitionBy("store").orderBy("mean_abs_error")).cast("int")
+    return rows.select("store", "method", "test_weeks", "mean_abs_error", "mean_error", rank.alias("method_rank"))
+
+
 def forward_filled_features(features: DataFrame, columns: tuple[str, ...] = ("cpi", "unemployment")) -> DataFrame:
     """Feature rows with NULL ``columns`` carried forward from the store's latest
     earlier week that has a value (the largest value if that week has several).
@@ -366,3 +405,20 @@ select a.week_date, count(*) as comparable_stores, sum(a.t) as total_sales, sum(
 from k a join k b on b.store = a.store and b.week_date = a.week_date - 364
 group by a.week_date
 """
+
+FORECAST_BACKTEST_SQL = f"""
+with {_WEEKLY_DATED},
+k as (select store, week_date, t, row_number() over (partition by store order by week_date) as n
+      from w where store is not null and week_date is not null and t is not null),
+f as (select a.store, a.t, unnest([
+          {{'method': 'straight_line', 'x': 2 * max(b.t) filter (where b.n = a.n - 1) - max(b.t) filter (where b.n = a.n - 2)}},
+          {{'method': 'moving_average', 'x': avg(b.t) filter (where b.n >= a.n - 4)}},
+          {{'method': 'exponential_smoothing', 'x': sum(b.t * case b.n when 1 then 1 else 0.3 end * pow(0.7, a.n - 1 - b.n))}},
+          {{'method': 'seasonal_naive', 'x': max(b.t) filter (where b.week_date = a.week_date - 364)}}], recursive := true)
+      from k a join k b on b.store = a.store and b.n < a.n
+      group by a.store, a.week_date, a.t
+      having max(b.week_date) = a.week_date - 7 and bool_or(b.week_date = a.week_date - 364)),
+s as (select store, method, count(*) as test_weeks, avg(abs(x - t)) as mean_abs_error, avg(x - t) as mean_error
+      from f group by store, method)
+select *, cast(rank() over (partition by store order by mean_abs_error) as integer) as method_rank from s
+"""

@@ -171,6 +171,10 @@ def seasonal_naive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.seasonal_naive_forecast(_t(spark, base_dir).sales)
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timeseries.forecast_backtest(_t(spark, base_dir).sales)
+
+
 def exponential_smoothing_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.exponential_smoothing_forecast(_t(spark, base_dir).sales)
 

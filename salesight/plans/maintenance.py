@@ -7,6 +7,8 @@ counts come back to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,17 @@ from ..functions import parse_week_date, restored_week
 from ..operators.accounts import accounts_after, new_account_rows, remaining_accounts, request_outcomes
 from ..operators.feed import record_outcomes
 from ..operators.quality import deduplicate_sales, table_counts
+from ..operators.stores import merged_stores
 from ..schemas import ACCOUNTS, FEATURES, SALES, STORES
 from ..session import new_run_id
 from ..sources.landing import scan_features_file, scan_sales_file, scan_stores_file
-from .warehouse import Warehouse
+from .warehouse import Change, Warehouse
 
 SALES_TABLE = "sales"
 FEATURES_TABLE = "features"
 STORES_TABLE = "stores"
 ACCOUNTS_TABLE = "accounts"
+STORE_CHANGES_TABLE = "store_changes"
 APPLIED_RECORDS_TABLE = "applied_records"
 
 
@@ -46,10 +50,11 @@ def delete_accounts(removals: DataFrame, warehouse: Warehouse, table: str = ACCO
     """Rewrite the accounts table without every row of a requested login.
 
     The old table stays readable until the new version is complete; column
-    order is kept. Returns the table after the removal.
+    order is kept. Accounts added by another job meanwhile are not lost: the removal
+    is then worked out again. Returns the table after it.
     """
-    current = warehouse.read(table)
-    return warehouse.replace(table, remaining_accounts(current, removals))
+    warehouse.update(lambda change: change.replace(table, remaining_accounts(change.read(table), removals)))
+    return warehouse.read(table)
 
 
 def append_sales_file(lines: DataFrame, warehouse: Warehouse, table: str = SALES_TABLE) -> DataFrame:
@@ -104,7 +109,35 @@ def deduplicate_sales_table(warehouse: Warehouse, table: str = SALES_TABLE) -> D
     """
     if warehouse.exists(APPLIED_RECORDS_TABLE):
         finish_record_batches(warehouse, table)
-    return warehouse.replace(table, deduplicate_sales(warehouse.read(table)))
+    warehouse.update(lambda change: change.replace(table, deduplicate_sales(change.read(table))))
+    return warehouse.read(table)
+
+
+def drop_tables(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
+    """Remove tables with their stored data; return table_name, existed and rows_removed.
+
+    Letter case and repeated names don't matter, and a table that is not there is no error.
+    """
+    wanted = sorted({name.lower() for name in names})
+    present = {name: warehouse.read(name) for name in wanted if warehouse.exists(name)}
+    counts = dict(map(tuple, table_counts(present).collect())) if present else {}
+    warehouse.drop(*present)
+    return warehouse.spark.createDataFrame([(name, name in present, counts.get(name)) for name in wanted],
+                                           "table_name string, existed boolean, rows_removed long")
+
+
+def merge_store_master(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring the store master up to date from delivered store files.
+
+    Returns every store with its new type and size and how it changed; the same rows are
+    kept as table ``store_changes``. Merging the same files again changes nothing.
+    """
+    def merge(change: Change) -> None:
+        merged = change.replace(STORE_CHANGES_TABLE, merged_stores(change.read(STORES_TABLE), lines))
+        change.replace(STORES_TABLE, merged.drop("change"))
+
+    warehouse.update(merge)
+    return warehouse.read(STORE_CHANGES_TABLE)
 
 
 def reload_tables(lines: DataFrame, warehouse: Warehouse, admin_token: str,
@@ -112,28 +145,28 @@ def reload_tables(lines: DataFrame, warehouse: Warehouse, admin_token: str,
     """Start-up reload: rebuild sales, features, stores and accounts from the
     landed files and one seeded administrator; return their row counts.
 
-    Every source is read and every new version written before any table is
-    switched, so a bad input leaves all four tables as they were. Earlier
+    Every source is read and every new version written before one commit switches
+    all tables, so a bad input or a crash leaves the four tables as they were. Earlier
     appends are discarded and a rerun gives the same tables.
     """
     spark = warehouse.spark
     admin = spark.createDataFrame([(admin_login, admin_token, True)], ACCOUNTS)
     new = {
-        SALES_TABLE: (_conform(scan_sales_file(lines), SALES), SALES),
-        FEATURES_TABLE: (_conform(scan_features_file(lines), FEATURES), FEATURES),
-        STORES_TABLE: (_conform(scan_stores_file(lines), STORES), STORES),
-        ACCOUNTS_TABLE: (admin, ACCOUNTS),
+        SALES_TABLE: _conform(scan_sales_file(lines), SALES),
+        FEATURES_TABLE: _conform(scan_features_file(lines), FEATURES),
+        STORES_TABLE: _conform(scan_stores_file(lines), STORES),
+        ACCOUNTS_TABLE: admin,
     }
-    written = {name: warehouse.write_version(name, df) for name, (df, _) in new.items()}
-    for name, path in written.items():
-        warehouse.point_to(name, path, new[name][1])
+    warehouse.update(lambda change: [change.replace(name, df) for name, df in new.items()])
     return table_counts({name: warehouse.read(name) for name in new})
 
 
 def replay_account_changes(requests: DataFrame, removals: DataFrame, warehouse: Warehouse,
                            table: str = ACCOUNTS_TABLE) -> DataFrame:
     """Apply additions and removals in the order of their times; return the accounts after them."""
-    return warehouse.replace(table, _conform(accounts_after(warehouse.read(table), requests, removals), ACCOUNTS))
+    warehouse.update(lambda change: change.replace(
+        table, _conform(accounts_after(change.read(table), requests, removals), ACCOUNTS)))
+    return warehouse.read(table)
 
 
 def restore_sales_weeks(warehouse: Warehouse) -> DataFrame:
@@ -142,15 +175,16 @@ def restore_sales_weeks(warehouse: Warehouse) -> DataFrame:
     Texts that cannot are listed in ``unrestored_weeks`` with their row counts. Returns the
     sales table after the rewrite; a second run changes nothing.
     """
-    written, left = {}, []
-    for table in (SALES_TABLE, FEATURES_TABLE):
-        rows = warehouse.read(table)
-        written[table] = warehouse.stage(table, rows.withColumn("date", restored_week("date")))
-        left.append(written[table][1].where(F.col("date").isNotNull() & parse_week_date("date").isNull())
-                    .groupBy("date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "date", "rows"))
-    warehouse.replace("unrestored_weeks", left[0].union(left[1]))
-    for table, (path, rows) in written.items():
-        warehouse.point_to(table, path, rows.schema)
+    def restore(change: Change) -> None:
+        left = []
+        for table in (SALES_TABLE, FEATURES_TABLE):
+            rows = change.replace(table, change.read(table).withColumn("date", restored_week("date")))
+            left.append(rows.where(F.col("date").isNotNull() & parse_week_date("date").isNull())
+                        .groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+                        .select(F.lit(table).alias("table_name"), "date", "rows"))
+        change.replace("unrestored_weeks", left[0].union(left[1]))
+
+    warehouse.update(restore)
     return warehouse.read(SALES_TABLE)
 
 

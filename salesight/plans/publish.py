@@ -8,6 +8,8 @@ so they describe the same moment of the data even if new sales land while the jo
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ..operators.quality import table_counts
 from ..operators.stores import extremes_of_averages, store_average_from_weekly
 from ..operators.timeseries import next_week_from_weekly
 from ..operators.weekly import exact_weekly_totals
-from .warehouse import Warehouse
+from .warehouse import Change, Warehouse
 
 REPORTS = (
     "store_average_sales", "store_extremes",
@@ -31,6 +33,8 @@ REPORTS = (
 WEEKLY_SNAPSHOT = "snapshot_store_weekly_totals"
 LIFTS_SNAPSHOT = "snapshot_store_covariate_lifts"
 COVARIATES = ("fuel_price", "temperature", "unemployment")
+#: Result sets written at a time; each is small.
+WRITERS = 4
 
 
 def report_result_sets(weekly: DataFrame, lifts: DataFrame) -> dict[str, DataFrame]:
@@ -47,14 +51,17 @@ def report_result_sets(weekly: DataFrame, lifts: DataFrame) -> dict[str, DataFra
 
 def publish_reports(sales: DataFrame, features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write every result set as a table named after it; return result_set and
-    row_count per table. A rerun replaces the tables, it never appends. They switch
-    once all are written, so a failure before leaves the old reports in place."""
-    weekly_path, weekly = warehouse.stage(WEEKLY_SNAPSHOT, exact_weekly_totals(sales))
-    lifts_path, lifts = warehouse.stage(LIFTS_SNAPSHOT, covariate_lifts(weekly, features, COVARIATES))
-    written = {WEEKLY_SNAPSHOT: (weekly_path, weekly.schema), LIFTS_SNAPSHOT: (lifts_path, lifts.schema)}
-    for name, df in report_result_sets(weekly, lifts).items():
-        written[name] = (warehouse.write_version(name, df), df.schema)
-    for name, (path, schema) in written.items():
-        warehouse.point_to(name, path, schema)
+    row_count per table. A rerun replaces the tables, it never appends. One commit switches
+    them all, so readers never see old and new reports side by side."""
+    warehouse.update(lambda change: write_reports(sales, features, change))
     counts = table_counts({name: warehouse.read(name) for name in REPORTS})
     return counts.select(F.col("table_name").alias("result_set"), "row_count")
+
+
+def write_reports(sales: DataFrame, features: DataFrame, change: Change) -> None:
+    """Write the two snapshots and then, side by side, the result sets made from them."""
+    weekly = change.replace(WEEKLY_SNAPSHOT, exact_weekly_totals(sales))
+    lifts = change.replace(LIFTS_SNAPSHOT, covariate_lifts(weekly, features, COVARIATES))
+    with ThreadPoolExecutor(WRITERS) as pool:
+        # list() raises the first error of a failed write.
+        list(pool.map(lambda report: change.replace(*report), report_result_sets(weekly, lifts).items()))

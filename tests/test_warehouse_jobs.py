@@ -1,11 +1,13 @@
 """Round trips of the table maintenance jobs on small tables built here: each
 test writes below its own fresh folder and reads the result back."""
 
+import glob
+
 import pytest
 
 from salesight.plans import maintenance, publish
-from salesight.plans.warehouse import Warehouse
-from salesight.schemas import ACCOUNTS, FEATURES, SALES
+from salesight.plans.warehouse import Change, Warehouse
+from salesight.schemas import ACCOUNTS, FEATURES, SALES, STORES
 from salesight.session import new_run_id
 from tests.support import assert_same_rows
 
@@ -196,3 +198,87 @@ def test_publish_writes_every_result_set_and_replaces_on_rerun(spark, workdir):
     assert first["store_average_sales"] == 2 and first["fuel_price_lift_summary"] == 1
     assert_same_rows(rows(wh.read("holiday_lift")), [(1, round((10 / 15 - 1) * 100, 6)),
                                                      (2, round((5 / 7 - 1) * 100, 6))])
+
+
+def test_drop_removes_data_and_a_new_table_starts_empty(spark, workdir):
+    wh = make_wh(spark, workdir)
+    spark.range(3).write.parquet(f"{workdir}/given")
+    wh.replace("stores", spark.createDataFrame([(1, "A", 5)] * 2, STORES))
+    wh.append("stores", spark.createDataFrame([(2, "B", 5)], STORES))
+    wh.replace("kept", spark.range(4))
+    wh.point_to("elsewhere", f"{workdir}/given", spark.range(0).schema)
+    out = maintenance.drop_tables(wh, ["STORES", "stores", "absent", "elsewhere"])
+    assert rows(out) == [("absent", False, None), ("elsewhere", True, 3), ("stores", True, 3)]
+    assert not wh.exists("stores") and not spark.catalog.tableExists(f"{wh.database}.stores")
+    assert glob.glob(f"{workdir}/warehouse/stores/**/*.parquet", recursive=True) == []
+    assert spark.read.parquet(f"{workdir}/given").count() == 3 and wh.count("kept") == 4
+    wh.create("stores", STORES)
+    assert wh.count("stores") == 0 == spark.table(wh.name("stores")).count()
+
+
+@pytest.mark.parametrize("stop_at", ["write_record", "switch"])
+def test_a_break_between_two_switches_leaves_no_mix(spark, workdir, monkeypatch, stop_at):
+    wh = make_wh(spark, workdir)
+    maintenance.reload_tables(landing(spark).limit(2), wh, "a" * 32)
+    maintenance.add_accounts(spark.createDataFrame(
+        [(1, "zed", "k", "k")], "request_id bigint, login string, token string, token_repeat string"), wh)
+    whole, calls = getattr(Warehouse, stop_at), []
+
+    def broken(self, *args):
+        calls.append(args)
+        if len(calls) == (2 if stop_at == "switch" else 1):
+            raise RuntimeError("stopped")
+        return whole(self, *args)
+
+    monkeypatch.setattr(Warehouse, stop_at, broken)
+    with pytest.raises(RuntimeError):
+        maintenance.reload_tables(landing(spark), wh, "b" * 32)
+    monkeypatch.setattr(Warehouse, stop_at, whole)
+    again = Warehouse(spark, wh.database, wh.location)
+    counts = [again.count(t) for t in ("sales", "features", "stores", "accounts")]
+    assert counts == ([3, 1, 2, 1] if stop_at == "switch" else [2, 0, 0, 2])
+    assert counts == [spark.table(again.name(t)).count() for t in ("sales", "features", "stores", "accounts")]
+
+
+def test_accounts_added_during_a_removal_are_kept(spark, workdir, monkeypatch):
+    wh, other = make_wh(spark, workdir), None
+    wh.replace("accounts", spark.createDataFrame(ACCOUNT_ROWS, ACCOUNTS))
+    other = Warehouse(spark, wh.database, wh.location)
+    whole, additions = Change.replace, iter(["carol", "bob"])
+
+    def slow(self, table, df):
+        out = whole(self, table, df)
+        for login in additions:
+            # Another job adds an account after this one has read the table.
+            other.append("accounts", spark.createDataFrame([(login, "f" * 32, False)], ACCOUNTS))
+            break
+        return out
+
+    monkeypatch.setattr(Change, "replace", slow)
+    out = maintenance.delete_accounts(spark.createDataFrame([(1, "bob")], "request_id bigint, login string"), wh)
+    assert sorted(r[0] for r in rows(out) if r[0]) == ["Bob ", "admin", "carol"]
+
+
+def test_rows_appended_during_a_rewrite_move_to_the_new_folder(spark, workdir):
+    wh = make_wh(spark, workdir)
+    wh.replace("t", spark.range(2))
+    change = Change(wh)
+    change.append("t", spark.range(5, 6))
+    wh.replace("t", spark.range(10, 12))
+    change.commit()
+    assert sorted(r[0] for r in rows(wh.read("t"))) == [5, 10, 11] == sorted(r[0] for r in rows(spark.table(wh.name("t"))))
+
+
+def test_store_master_merge(spark, workdir):
+    wh = make_wh(spark, workdir)
+    wh.replace("stores", spark.createDataFrame([(1, "A", 10), (2, "a", 20), (3, None, None), (4, "C", 7)], STORES))
+    # Store files made up for the test: store 2 comes twice, the later line without a size.
+    files = ["1,A,10", "2,B,99", "2,b,", "3,Super,5", "5,\\N,6", "x,A,1"]
+    lines = spark.createDataFrame([(i, "in/stores.csv", i, line) for i, line in enumerate(files)],
+                                  "line_id bigint, file string, line_no int, line string")
+    expected = [(1, "A", 10, "unchanged"), (2, "b", 20, "changed"), (3, "S", 5, "changed"), (4, "C", 7, "not_delivered"),
+                (5, None, 6, "new")]
+    assert_same_rows(rows(maintenance.merge_store_master(lines, wh)), expected)
+    again = rows(maintenance.merge_store_master(lines, wh))
+    assert_same_rows(again, [(*r[:3], "not_delivered" if r[0] == 4 else "unchanged") for r in expected])
+    assert_same_rows(rows(wh.read("stores")), [r[:3] for r in expected])
