@@ -6,7 +6,7 @@ department table is aggregated once, map-side first, before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import exact_mean, exact_total, parse_week_date, round_half_up
@@ -20,26 +20,40 @@ RANK_BAND = 100.0
 
 def store_sums(weekly: DataFrame) -> DataFrame:
     """Per store value (NULL included), from exact store-week totals: its number of non-NULL
-    weekly totals (``weeks``) and the exact sum of its sales (``near``, ``far``). ``plain``
-    and ``plain_total`` are doubles, set for a store with amounts that are not finite."""
-    odd = F.sum("not_finite") > 0
-    return weekly.groupBy("store").agg(
-        F.count("total_sales").alias("weeks"), F.sum("weekly_sales_near").alias("near"),
-        F.flatten(F.collect_list("weekly_sales_far")).alias("far"),
-        F.when(odd, F.avg("total_sales")).alias("plain"), F.when(odd, F.sum("total_sales")).alias("plain_total"))
+    weekly totals (``weeks``), the exact sum of its sales (``near``, ``far``), their plain sum
+    (``total``) and how many amounts are ``not_finite``, which only the plain sum can hold."""
+    return added_sums(weekly.select(
+        "store", F.col("total_sales").isNotNull().cast("long").alias("weeks"), F.col("weekly_sales_near").alias("near"),
+        F.col("weekly_sales_far").alias("far"), "not_finite", F.col("total_sales").alias("total")))
+
+
+def added_sums(parts: DataFrame, *more: str) -> DataFrame:
+    """Sums of the same stores added up, with the further counts ``more``."""
+    counts = [F.sum(c).alias(c) for c in ("weeks", "not_finite", "total", *more)]
+    return parts.groupBy("store").agg(*counts, F.sum("near").cast("decimal(38,10)").alias("near"),
+                                      F.flatten(F.collect_list("far")).alias("far"))
+
+
+def _mean_or_plain(exact: Column, plain: Column) -> Column:
+    return F.when(F.col("not_finite") > 0, plain).otherwise(exact)
 
 
 def store_means(sales: DataFrame) -> DataFrame:
     """Per store value (NULL included): unrounded mean of its non-NULL weekly
     totals (``mean_total``) and the sum of all its sales (``store_total``)."""
     return store_sums(exact_weekly_totals(sales)).select(
-        "store", F.coalesce("plain", exact_total("near", "far", "weeks")).alias("mean_total"),
-        F.coalesce("plain_total", exact_total("near", "far")).alias("store_total"))
+        "store", _mean_or_plain(exact_total("near", "far", "weeks"), F.col("total") / F.col("weeks")).alias("mean_total"),
+        _mean_or_plain(exact_total("near", "far"), F.col("total")).alias("store_total"))
+
+
+def average_of_sums(sums: DataFrame, *more: str) -> DataFrame:
+    """store, avg_sales in whole cents, and the columns ``more``."""
+    plain = round_half_up(F.col("total") / F.col("weeks"), MONEY_PLACES)
+    return sums.select("store", _mean_or_plain(exact_mean("near", "far", "weeks"), plain).alias("avg_sales"), *more)
 
 
 def store_average_from_weekly(weekly: DataFrame) -> DataFrame:
-    return store_sums(weekly).select("store", F.coalesce(
-        round_half_up("plain", MONEY_PLACES), exact_mean("near", "far", "weeks")).alias("avg_sales"))
+    return average_of_sums(store_sums(weekly))
 
 
 def store_average_sales(sales: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ STORE_CHANGES_TABLE = "store_changes"
 APPLIED_RECORDS_TABLE = "applied_records"
 
 
-def _conform(df: DataFrame, schema) -> DataFrame:
+def conform(df: DataFrame, schema) -> DataFrame:
     """Columns of ``schema`` in order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -42,7 +42,7 @@ def add_accounts(requests: DataFrame, warehouse: Warehouse, table: str = ACCOUNT
     non-administrator, and return each request's outcome (request_id, login,
     accepted). Rejected requests are the rows with accepted false."""
     outcomes = request_outcomes(requests)
-    warehouse.append(table, _conform(new_account_rows(outcomes), ACCOUNTS))
+    warehouse.append(table, conform(new_account_rows(outcomes), ACCOUNTS))
     return outcomes.select("request_id", "login", "accepted")
 
 
@@ -64,7 +64,7 @@ def append_sales_file(lines: DataFrame, warehouse: Warehouse, table: str = SALES
     Returns the sales table after the append.
     """
     rows = scan_sales_file(lines).drop("file", "line_no")
-    warehouse.append(table, _conform(rows, SALES))
+    warehouse.append(table, conform(rows, SALES))
     return warehouse.read(table)
 
 
@@ -82,7 +82,7 @@ def append_sales_records(feed: DataFrame, warehouse: Warehouse, table: str = SAL
     fresh = (outcomes.where(F.col("accepted"))
              .join(warehouse.read(ledger).select("record_id"), "record_id", "left_anti")
              .withColumn("batch", F.lit(new_run_id())))
-    warehouse.append(ledger, _conform(fresh, LEDGER))
+    warehouse.append(ledger, conform(fresh, LEDGER))
     finish_record_batches(warehouse, table, ledger)
     return outcomes
 
@@ -97,7 +97,7 @@ def finish_record_batches(warehouse: Warehouse, table: str = SALES_TABLE, ledger
     records = warehouse.read(ledger)
     # One batch per run that is under way or broke off.
     for (batch,) in records.select("batch").distinct().join(warehouse.read(finished), "batch", "left_anti").collect():
-        warehouse.append_batch(table, _conform(records.where(F.col("batch") == batch), SALES), batch)
+        warehouse.append_batch(table, conform(records.where(F.col("batch") == batch), SALES), batch)
         warehouse.append(finished, warehouse.spark.createDataFrame([(batch,)], "batch string"))
 
 
@@ -152,9 +152,9 @@ def reload_tables(lines: DataFrame, warehouse: Warehouse, admin_token: str,
     spark = warehouse.spark
     admin = spark.createDataFrame([(admin_login, admin_token, True)], ACCOUNTS)
     new = {
-        SALES_TABLE: _conform(scan_sales_file(lines), SALES),
-        FEATURES_TABLE: _conform(scan_features_file(lines), FEATURES),
-        STORES_TABLE: _conform(scan_stores_file(lines), STORES),
+        SALES_TABLE: conform(scan_sales_file(lines), SALES),
+        FEATURES_TABLE: conform(scan_features_file(lines), FEATURES),
+        STORES_TABLE: conform(scan_stores_file(lines), STORES),
         ACCOUNTS_TABLE: admin,
     }
     warehouse.update(lambda change: [change.replace(name, df) for name, df in new.items()])
@@ -165,7 +165,7 @@ def replay_account_changes(requests: DataFrame, removals: DataFrame, warehouse:
                            table: str = ACCOUNTS_TABLE) -> DataFrame:
     """Apply additions and removals in the order of their times; return the accounts after them."""
     warehouse.update(lambda change: change.replace(
-        table, _conform(accounts_after(change.read(table), requests, removals), ACCOUNTS)))
+        table, conform(accounts_after(change.read(table), requests, removals), ACCOUNTS)))
     return warehouse.read(table)
 
 

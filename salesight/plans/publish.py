@@ -58,10 +58,10 @@ def publish_reports(sales: DataFrame, features: DataFrame, warehouse: Warehouse)
     return counts.select(F.col("table_name").alias("result_set"), "row_count")
 
 
-def write_reports(sales: DataFrame, features: DataFrame, change: Change) -> None:
-    """Write the two snapshots and then, side by side, the result sets made from them."""
+def write_reports(sales: DataFrame, features: DataFrame, change: Change) -> dict[str, DataFrame]:
+    """Write the two snapshots and then, side by side, the result sets made from them; return these."""
     weekly = change.replace(WEEKLY_SNAPSHOT, exact_weekly_totals(sales))
     lifts = change.replace(LIFTS_SNAPSHOT, covariate_lifts(weekly, features, COVARIATES))
     with ThreadPoolExecutor(WRITERS) as pool:
-        # list() raises the first error of a failed write.
-        list(pool.map(lambda report: change.replace(*report), report_result_sets(weekly, lifts).items()))
+        results = report_result_sets(weekly, lifts)
+        return dict(zip(results, pool.map(lambda report: change.replace(*report), results.items())))
