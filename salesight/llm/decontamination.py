@@ -165,4 +165,5 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     row_key = F.xxhash64("doc_id", "text")
     leaks = find_leaks(docs.select(row_key.alias("doc_id"), "text"), benchmark)
     leaks = leaks.where("n_hit > 0").select(F.col("doc_id").alias("leaked")).distinct()
-    return docs.join(leaks, row_key == F.col("leaked"), "left_anti")
+    # Aliases tell the documents' columns from one of the same name here.
+    return docs.alias("d").join(leaks.alias("l"), F.xxhash64("d.doc_id", "d.text") == F.col("l.leaked"), "left_anti")

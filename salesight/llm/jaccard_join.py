@@ -30,8 +30,9 @@ from salesight.llm.words import LOWER, WordCodes, gram_codes
 
 #: A packed n-gram has 50 bits of its code and the place of its document in a chunk.
 PLACE_BITS = np.uint64(14)
-#: Documents packed together; fewer than PLACE_BITS allows, to spare the tasks' memory.
-CHUNK_ROWS = 1 << 12
+#: Documents and n-grams packed together at most (a longer text is a chunk of its own); they
+#: set how much memory a task needs.
+CHUNK_ROWS, CHUNK_GRAMS = 1 << 12, 400_000
 #: An n-gram in so many documents of a chunk is sent out to be counted once, with their
 #: number, so that no n-gram, however common, fills the task that counts it.
 COMMON = 8
@@ -67,41 +68,47 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     columns = ["chunk", "bucket", "packed", "counts", "doc_ids", "versions", "sizes", "keys", "common", "common_buckets"]
     nothing = (None,) * 6
 
+    def packed(chunk: int, part: pd.DataFrame, sets: list[np.ndarray]) -> pd.DataFrame:
+        """The n-grams of a chunk's documents by bucket, and a row that describes them."""
+        keys, held, seen = [], [np.empty((2, 0), np.uint64)], set()
+        for place, grams in enumerate(sets):
+            key = xxhash.xxh3_128_digest(grams.tobytes())
+            keys.append(key)
+            if key not in seen:
+                seen.add(key)
+                held.append(np.stack([(grams << PLACE_BITS) | np.uint64(place), grams >> np.uint64(34)]))
+        held = np.concatenate(held, axis=1)
+        bucket = (held[1] % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((held[0], bucket))
+        packed, bucket = held[0][order], bucket[order]
+        del held, order
+        grams = packed >> PLACE_BITS
+        starts = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (bucket[1:] != bucket[:-1]))[:len(grams)])
+        counts = np.diff(np.append(starts, len(grams)))
+        del grams
+        often = counts >= COMMON
+        common, starts, counts = np.repeat(often, counts), starts[often], counts[often].astype(np.uint32)
+        single, heads = packed[~common], packed[starts] | ALL_PLACES
+        ends = np.cumsum(np.bincount(bucket[~common], minlength=buckets)).tolist()
+        head_ends = np.cumsum(np.bincount(bucket[starts], minlength=buckets)).tolist()
+        # The entries that ``counts`` belongs to come last.
+        rows = [(chunk, b, single[a:e].tobytes() + heads[c:d].tobytes(), counts[c:d].tobytes(), *nothing)
+                for b, (a, e, c, d) in enumerate(zip([0, *ends], ends, [0, *head_ends], head_ends)) if e > a or d > c]
+        rows.append((chunk, chunk % buckets, None, None, part["doc_id"].tolist(),
+                     part["version"].to_numpy(np.int64).tobytes(), np.array([len(g) for g in sets], np.int64).tobytes(),
+                     b"".join(keys), packed[common].tobytes(), bucket[common].astype(np.uint32).tobytes()))
+        return pd.DataFrame(rows, columns=columns)
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes, chunk = WordCodes(), TaskContext.get().partitionId() << 24
         for batch in batches:
-            for start in range(0, len(batch), CHUNK_ROWS):
-                part = batch.iloc[start:start + CHUNK_ROWS]
-                keys, sizes, held, seen = [], [], [np.empty((2, 0), np.uint64)], set()
-                for place, text in enumerate(part["text"]):
-                    grams = gram_set(text, n, codes)
-                    key = xxhash.xxh3_128_digest(grams.tobytes())
-                    keys.append(key)
-                    sizes.append(len(grams))
-                    if key not in seen:
-                        seen.add(key)
-                        held.append(np.stack([(grams << PLACE_BITS) | np.uint64(place), grams >> np.uint64(34)]))
-                held = np.concatenate(held, axis=1)
-                bucket = (held[1] % np.uint64(buckets)).astype(np.int64)
-                order = np.lexsort((held[0], bucket))
-                packed, bucket = held[0][order], bucket[order]
-                grams = packed >> PLACE_BITS
-                starts = np.flatnonzero(np.append(True, (grams[1:] != grams[:-1]) | (bucket[1:] != bucket[:-1]))[:len(grams)])
-                counts = np.diff(np.append(starts, len(grams)))
-                often = counts >= COMMON
-                common, starts, counts = np.repeat(often, counts), starts[often], counts[often].astype(np.uint32)
-                single, heads = packed[~common], packed[starts] | ALL_PLACES
-                ends = np.cumsum(np.bincount(bucket[~common], minlength=buckets)).tolist()
-                head_ends = np.cumsum(np.bincount(bucket[starts], minlength=buckets)).tolist()
-                del held, order, grams
-                # The entries that ``counts`` belongs to come last.
-                rows = [(chunk, b, single[a:e].tobytes() + heads[c:d].tobytes(), counts[c:d].tobytes(), *nothing)
-                        for b, (a, e, c, d) in enumerate(zip([0, *ends], ends, [0, *head_ends], head_ends)) if e > a or d > c]
-                rows.append((chunk, chunk % buckets, None, None, part["doc_id"].tolist(),
-                             part["version"].to_numpy(np.int64).tobytes(), np.array(sizes, np.int64).tobytes(),
-                             b"".join(keys), packed[common].tobytes(), bucket[common].astype(np.uint32).tobytes()))
-                chunk += 1
-                yield pd.DataFrame(rows, columns=columns)
+            start, sets, total = 0, [], 0
+            for end, text in enumerate(batch["text"], 1):
+                sets.append(gram_set(text, n, codes))
+                total += len(sets[-1])
+                if len(sets) == CHUNK_ROWS or total >= CHUNK_GRAMS or end == len(batch):
+                    yield packed(chunk, batch.iloc[start:end], sets)
+                    start, sets, total, chunk = end, [], 0, chunk + 1
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         """Keep the n-grams of a bucket that occur in two documents or more."""
@@ -304,13 +311,14 @@ def one_per_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"),
                            F.col("version").alias("kept_version"), "copies")).alias("first")
     kept = staged(rows.groupBy("group").agg(first).select("first.*"), "kept-documents")
-    version = F.xxhash64("text")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (version == F.col("kept_version"))
-    single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
-    out = docs.join(single, same, "left_semi")
+    # Aliases tell the documents' columns from those of the same name here.
+    given, version = docs.alias("d"), F.xxhash64("d.text")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.kept_id")) & (version == F.col("k.kept_version"))
+    single, repeated = kept.where("copies = 1").alias("k"), kept.where("copies > 1").alias("k")
+    out = given.join(single, same, "left_semi")
     # Most tables hold no row twice, and then their texts need not be read again.
     if repeated.isEmpty():
         return out
-    once = docs.join(repeated, same, "left_semi").groupBy("doc_id", version.alias("version")).agg(
-        F.first(F.struct(*docs.columns)).alias("row"))
+    once = given.join(repeated, same, "left_semi").select(F.struct("*").alias("row")).groupBy(
+        "row.doc_id", F.xxhash64("row.text")).agg(F.first("row").alias("row"))
     return out.union(once.select("row.*"))

@@ -118,7 +118,9 @@ def test_similar_groups_match_all_pairs(docs, nothing, n, percent):
     assert jaccard_join.similar_groups(nothing, n, percent).count() == 0
 
 
-def test_similar_groups_with_passages_in_most_documents(spark):
+@pytest.mark.parametrize("chunk_grams", [300, 400_000])
+def test_similar_groups_with_passages_in_most_documents(spark, monkeypatch, chunk_grams):
+    monkeypatch.setattr(jaccard_join, "CHUNK_GRAMS", chunk_grams)
     texts = [(i, near_copy(BASE if i % 3 else OTHER, *range(i % 5, 140, 90 - i)) + " " + prose(i % 7, i)) for i in range(60)]
     expected = groups_by_all_pairs(texts, 4, 85)
     assert 2 < len({row[2] for row in expected}) < 60
@@ -130,7 +132,10 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(4, BASE), (4, BASE), (2, near_copy(BASE, 3)), (2, near_copy(BASE, 3)), (None, near_copy(BASE, 90)),
             (None, OTHER), (None, OTHER), (None, near_copy(OTHER, 9)), (None, prose(80, 3)), (5, prose(90, 6)), (5, prose(90, 7)),
             (6, ""), (6, ""), (None, None)]
-    kept = jaccard_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    given = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    clashing = given.selectExpr("*", "1 as kept_id", "'x' as kept_version", "2 as copies", "3 as version")
+    kept = jaccard_join.one_per_group(clashing)
+    assert kept.columns == clashing.columns
     found = rows_of(kept, "doc_id", "text")
     others = [row for row in found if row[1] in (OTHER, near_copy(OTHER, 9))]
     assert len(others) == 1 and others[0][0] is None
@@ -170,7 +175,8 @@ def test_leaks_match_every_window(spark, docs, nothing):
 def test_clean_rows_stay_beside_leaking_rows_with_their_id(spark):
     leak = " ".join(BASE.split()[20:45])
     rows = [(None, BASE, 0), (None, OTHER, 1), (None, None, 2), (7, BASE, 3), (7, OTHER, 4), (8, OTHER, 5)]
-    kept = decontamination.clean_documents(spark.createDataFrame(rows, "doc_id long, text string, place int"),
+    given = spark.createDataFrame(rows, "doc_id long, text string, place int").withColumn("leaked", F.lit(1))
+    kept = decontamination.clean_documents(given,
                                            spark.createDataFrame([("a", leak)], "item_id string, text string"))
     assert sorted(r.place for r in kept.collect()) == [1, 2, 4, 5]
 
