@@ -2,8 +2,9 @@
 
 Pages of one host are built from the same parts. Merged into one tree, a part that looks
 and reads alike on most pages (a notice, a banner) has low entropy and belongs to the
-site; a part that differs from page to page is content. Parts that declare what they are,
-by element or by name, keep that role: menus change from page to page as well.
+site; a part that differs from page to page is content. The tree prunes parts anywhere,
+within the article, too. Parts that declare themselves menus or adverts, by element or by
+name, go as well, as those change from page to page.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ SIDE_NAMES = {
     "comments", "contentinfo", "cookie", "cookies", "consent", "disqus", "footer", "menu", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget"}
+MAIN_ELEMENTS = ("article", "main")
 #: Names of page headers; inside an article they hold its title.
 HEADER_NAMES = {"header", "masthead", "topbar"}
 _SEPARATORS = re.compile(r"[\s_-]+")
@@ -37,55 +39,61 @@ def host_of(url):
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def _declared(parts: list[Part]) -> tuple[np.ndarray, np.ndarray]:
-    """Which containers serve the site, and which lie in the page's declared main part."""
-    side, inside = np.zeros(len(parts), bool), np.zeros(len(parts), bool)
-    bad = [_is_side(part) for part in parts]
-    main = next((tag for tag in ("article", "main")
-                 if any(part.tag == tag and not bad[i] for i, part in enumerate(parts))), None)
-    for i, part in enumerate(parts[1:], 1):
-        inside[i] = inside[part.parent] or part.tag == main
-        header = part.tag == "header" or not HEADER_NAMES.isdisjoint(_SEPARATORS.split(part.names))
-        side[i] = side[part.parent] or bad[i] or (header and not inside[i])
-    return side, inside
-
+def _is_side(part: Part, inside: bool) -> bool:
+    """Whether a container declares that it serves the site.
 
-def _is_side(part: Part) -> bool:
+    Outside the article any word of its names may say so ("with-adverts"). Inside, all names
+    must be such words: a section may well be called "social-history" or "related work".
+    """
+    if part.tag in SIDE_ELEMENTS:
+        return True
     # A page's outer elements carry names such as "with-sidebar" that describe the layout.
-    return part.tag in SIDE_ELEMENTS or (
-        part.tag not in ("html", "body", "main") and not SIDE_NAMES.isdisjoint(_SEPARATORS.split(part.names)))
+    if part.tag in ("html", "body", "main") or not part.names.strip():
+        return False
+    if inside:
+        return SIDE_NAMES.issuperset(part.names.split())
+    names = _SEPARATORS.split(part.names)
+    return part.tag == "header" or not SIDE_NAMES.isdisjoint(names) or not HEADER_NAMES.isdisjoint(names)
+
 
+def main_text(source: str | None, low: set[int]) -> str:
+    """The text of a page's content parts; ``low`` holds its site's unimportant paths.
 
-def main_text(source: str | None, low: set[str]) -> str:
-    """The text of a page's content parts; ``low`` holds its site's unimportant paths."""
+    An ``article`` or ``main`` element is the content if it holds most of what is left; a
+    mere teaser is not.
+    """
     parts, pieces = page_parts(source)
-    side, inside = _declared(parts)
-    if inside.any():
-        kept = inside & ~side
-    else:
-        for i, part in enumerate(parts[1:], 1):
-            side[i] |= side[part.parent] or part.path in low
-        kept = ~side
+    side, inside = np.zeros(len(parts), bool), np.zeros(len(parts), bool)
+    for i, part in enumerate(parts[1:], 1):
+        declared = part.tag in MAIN_ELEMENTS
+        inside[i] = inside[part.parent] or declared
+        header = part.tag == "header" and not inside[i]
+        # The elements that hold all of a page's content stay, though copies make them look alike.
+        pruned = part.path in low and not declared and part.tag not in ("html", "body")
+        side[i] = side[part.parent] or header or pruned or _is_side(part, inside[part.parent])
+    held = np.zeros(2, np.int64)
+    for part, text in pieces:
+        if not side[part]:
+            held[int(inside[part])] += len(text.strip())
+    kept = ~side & inside if held[1] > held[0] else ~side
     return squeezed([text if kept[part] else " " for part, text in pieces])
 
 
-def _nodes(source: str | None) -> list[tuple[str, int, int]]:
-    """Path, presentation and content of each container whose role is not declared.
+def _nodes(source: str | None) -> list[tuple[int, int, int]]:
+    """Path, presentation and content of each container.
 
     The presentation is the row of its child containers, the content its whole text.
     """
     parts, pieces = page_parts(source)
-    side, inside = _declared(parts)
-    if inside.any():
-        return []
     texts: list[list[str]] = [[] for _ in parts]
     for part, text in pieces:
-        while part > 0:
-            texts[part].append(text)
-            part = parts[part].parent
-    signed = lambda s: xxhash.xxh64_intdigest(s) - 2 ** 63
-    return [(part.path, signed("|".join(part.children)), signed(squeezed(texts[i])))
-            for i, part in enumerate(parts) if i and not side[i] and part.tag not in ("html", "body")]
+        texts[part].append(text)
+    signed = lambda text: xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - 2 ** 63
+    content = [signed(squeezed(text)) for text in texts]
+    # Children stand after their parents, so each is complete when its parent takes it in.
+    for i in range(len(parts) - 1, 0, -1):
+        content[parts[i].parent] = signed(f"{content[parts[i].parent]} {content[i]}")
+    return [(part.path, signed("|".join(part.children)), content[i]) for i, part in enumerate(parts) if i]
 
 
 def site_style_tree(pages: DataFrame, min_pages: int = 5) -> DataFrame:
@@ -93,8 +101,7 @@ def site_style_tree(pages: DataFrame, min_pages: int = 5) -> DataFrame:
 
     Importance is the larger of the entropies of presentation and content over the pages
     that have the container, as a share of the most they could be. Only containers on
-    ``min_pages`` pages or more are judged. Pages that declare their main part by an
-    ``article`` or ``main`` element need no judging and add no nodes.
+    ``min_pages`` pages or more are judged. ``path`` is a hash of the names down to them.
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -102,7 +109,7 @@ def site_style_tree(pages: DataFrame, min_pages: int = 5) -> DataFrame:
             yield pd.DataFrame(rows, columns=["host", "path", "presentation", "content"])
 
     nodes = pages.select(host_of(F.col("url")).alias("host"), "html").mapInPandas(
-        read, "host string, path string, presentation long, content long")
+        read, "host string, path long, presentation long, content long")
     nodes = nodes.select("host", "path", F.explode(F.array(
         F.struct(F.lit("presentation").alias("kind"), F.col("presentation").alias("value")),
         F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")))).alias("seen"))

@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,6 +40,34 @@ def split_response(block: bytes | None) -> tuple[str, list[tuple[str, str]], byt
     return status, [(name.strip(), value.strip()) for name, _, value in (line.partition(":") for line in lines)], body
 
 
+def unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, put together; what follows a broken chunk size is left out."""
+    out, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = re.match(rb"\s*([0-9A-Fa-f]{1,15})\s*(?:;|$)", body[at:end])
+        if not size or not int(size[1], 16):
+            break
+        at = end + 2 + int(size[1], 16)
+        out.append(body[end + 2:at])
+        at += 2
+    return b"".join(out)
+
+
+def unpacked(body: bytes, encodings: str) -> bytes:
+    """A body without its content encodings; as it is where they are unknown or broken."""
+    for encoding in reversed([name.strip().lower() for name in encodings.split(",") if name.strip()]):
+        if encoding not in ("gzip", "x-gzip", "deflate"):
+            continue
+        # Some servers send deflate without the zlib header.
+        for bits in ((47,) if encoding != "deflate" else (15, -15)):
+            try:
+                body = zlib.decompressobj(bits).decompress(body)
+                break
+            except zlib.error:
+                continue
+    return body
+
+
 def _decoded(body: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type)
     try:
@@ -51,7 +80,11 @@ def derive(headers: dict[str, str], block: bytes | None) -> list[tuple]:
     """The metadata and the conversion record of one response, as rows of ``RECORD_SCHEMA``."""
     source = headers.get("WARC-Record-ID", "")
     status, http, body = split_response(block)
-    text_source = _decoded(body, next((v for n, v in http if n.lower() == "content-type"), ""))
+    named = {name.lower(): value for name, value in http}
+    # The payload is what the server had to send; how it was cut up for the way is no part of it.
+    if "chunked" in named.get("transfer-encoding", "").lower():
+        body = unchunked(body)
+    text_source = _decoded(unpacked(body, named.get("content-encoding", "")), named.get("content-type", ""))
     names = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
 
     fields = [("http-status", status)] if status else []
@@ -93,7 +126,3 @@ def derive_records(records: DataFrame) -> DataFrame:
     return (records.select("headers", "block").where("headers['WARC-Type'] = 'response'")
             .mapInPandas(convert, RECORD_SCHEMA))
 
-
-def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
-    """A record as it stands in a WARC file."""
-    return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
