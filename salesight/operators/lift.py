@@ -9,7 +9,7 @@ rows only: the department table is summed before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import exact_sums, exact_total, exceeds_mean, percent_change, round_half_up
@@ -139,14 +139,19 @@ def dept_holiday_lift(sales: DataFrame) -> DataFrame:
 MARKDOWNS = ("markdown1", "markdown2", "markdown3", "markdown4", "markdown5")
 
 
+def promoted() -> Column:
+    """Whether a covariate row has any markdown above 0."""
+    any_markdown = F.lit(False)
+    for m in MARKDOWNS:
+        any_markdown = any_markdown | F.coalesce(F.col(m) > 0, F.lit(False))
+    return any_markdown
+
+
 def markdown_lift(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Per store, lift of weeks with any positive markdown against all joined
     weeks, with the number of promoted joined rows."""
-    promoted = F.lit(False)
-    for m in MARKDOWNS:
-        promoted = promoted | F.coalesce(F.col(m) > 0, F.lit(False))
     joined = weekly_totals_with_features(sales, features, columns=MARKDOWNS) \
-        .select("store", "total_sales", promoted.alias("promoted"))
+        .select("store", "total_sales", promoted().alias("promoted"))
     per_store = joined.groupBy("store").agg(
         F.avg("total_sales").alias("baseline"),
         F.avg(F.when(F.col("promoted"), F.col("total_sales"))).alias("treated"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (accounts, approx, feed, lift, quality, stats, stores, timeseries,
+from ..operators import (accounts, approx, effects, feed, lift, quality, stats, stores, timeseries,
                          weekly)
 from ..sources.landing import (landing_parse_errors as _landing_parse_errors,
                                scan_features_file as _scan_features_file,
@@ -347,3 +347,13 @@ def store_weekly_totals_by_type(spark: SparkSession, base_dir: str) -> DataFrame
 
 def comparable_store_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     return timeseries.comparable_store_growth(_t(spark, base_dir).sales)
+
+
+def chain_driver_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return effects.chain_driver_effects(t.sales, t.features)
+
+
+def store_sales_vs_expected(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return effects.store_sales_vs_expected(t.sales, t.features, t.stores)

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from ..functions import parse_week_date, restored_week
 from ..operators.accounts import accounts_after, new_account_rows, remaining_accounts, request_outcomes
-from ..operators.feed import record_outcomes
+from ..operators.cleaning import cleaned_sales, judged_sales
+from ..operators.feed import entry_sources, record_outcomes, traced_records
 from ..operators.quality import deduplicate_sales, table_counts
 from ..operators.stores import merged_stores
 from ..schemas import ACCOUNTS, FEATURES, SALES, STORES
@@ -188,6 +189,38 @@ def restore_sales_weeks(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SALES_TABLE)
 
 
+def clean_sales_history(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the sales table as the reports should read it and return it.
+
+    Rows that no report can use go to ``set_aside_sales`` with the reason; amounts that were
+    corrected are listed in ``corrected_amounts`` with their old value. The old table stays
+    readable until all three are complete.
+    """
+    def clean(change: Change) -> None:
+        sales = change.read(SALES_TABLE)
+        change.replace("set_aside_sales", judged_sales(sales).where("reason is not null"))
+        # The new files also hold the old amounts, which the sales table doesn't show.
+        cleaned = change.replace(SALES_TABLE, conform(cleaned_sales(sales), CLEANED))
+        change.point_to(SALES_TABLE, change.new[SALES_TABLE]["path"], SALES)
+        change.replace("corrected_amounts", cleaned.where("keyed_sales is not null"))
+
+    warehouse.update(clean)
+    return warehouse.read(SALES_TABLE)
+
+
+CLEANED = T.StructType([*SALES.fields, T.StructField("keyed_sales", T.DoubleType())])
+
+
+def trace_feed_entries(feed: DataFrame, entries: DataFrame, accounts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Keyed-in records per login and terminal: rejected ones, mainly why, and those keyed without permission.
+
+    Rejected records are written to ``rejected_records`` with where they came from, to be keyed again.
+    """
+    traced = traced_records(feed, entries)
+    warehouse.replace("rejected_records", traced.where("reason is not null"))
+    return entry_sources(traced, accounts)
+
+
 #: Parts of a plan that run code of the caller's choice on the cluster.
 FOREIGN_CODE = ("CallMethodViaReflection", "ScriptTransformation")
 

@@ -282,3 +282,38 @@ def test_store_master_merge(spark, workdir):
     again = rows(maintenance.merge_store_master(lines, wh))
     assert_same_rows(again, [(*r[:3], "not_delivered" if r[0] == 4 else "unchanged") for r in expected])
     assert_same_rows(rows(wh.read("stores")), [r[:3] for r in expected])
+
+
+def test_cleaned_sales_history(spark, workdir):
+    wh = make_wh(spark, workdir)
+    # Rows made up for the test: a double load, a stray flag, other spellings and an amount keyed 1000 times too large.
+    good = [(1, 1, "08/01/2021", 10.0, False), (1, 1, "15/01/2021", 12.0, True), (1, 1, "22/01/2021", 12345.0, False)]
+    odd = [(1, 1, "8/1/2021", 10.0, True), (2, 1, "08/01/2021", -3.0, False), (1, None, "2021-01-15", 1e6, None)]
+    unused = [(None, 1, "08/01/2021", 1.0, False), (1, 1, "08/01/2021", None, False), (1, 1, "08/01/2021", float("nan"), False),
+              (1, 1, "-2016", 1.0, False), (1, 1, None, 1.0, False)]
+    wh.replace("sales", spark.createDataFrame(good + odd + unused, SALES))
+    cleaned = [(1, 1, "08/01/2021", 10.0, False), (1, 1, "15/01/2021", 12.0, True), (1, 1, "22/01/2021", 12.35, False),
+               (2, 1, "08/01/2021", -3.0, False), (1, None, "15/01/2021", 1e6, True)]
+    out = maintenance.clean_sales_history(wh)
+    assert out.columns == SALES.names
+    assert_same_rows(rows(out), cleaned)
+    assert [(r.weekly_sales, r.keyed_sales) for r in wh.read("corrected_amounts").collect()] == [(12.35, 12345.0)]
+    assert sorted(r.reason for r in wh.read("set_aside_sales").collect()) == ["no_amount"] * 2 + ["no_store"] + ["no_week"] * 2
+    wh.append("sales", spark.createDataFrame(good[:1], SALES))
+    assert_same_rows(rows(maintenance.clean_sales_history(wh)), cleaned)
+
+
+def test_traced_feed_entries(spark, workdir):
+    wh = make_wh(spark, workdir)
+    # Records, logins and tokens made up for the test.
+    good, bad = "1 2 08/01/2021 5.0 true", "x 2 08/01/2021 5.0 true"
+    lines = {1: good, 2: bad, 3: None, 4: good, 5: good, 6: good}
+    feed = spark.createDataFrame([(i, None, line) for i, line in [*lines.items(), (1, good)]],
+                                 "record_id long, received_at timestamp, line string")
+    entries = spark.createDataFrame([(1, "admin", 7), (2, "admin", 7), (3, "admin", 7), (4, "Admin", 7), (5, None, 7), (9, "admin", 7)],
+                                    "record_id long, login string, terminal long")
+    accounts = spark.createDataFrame([("admin", "t", True), ("admin", "u", True), ("Admin", "v", False), (None, "w", True)], ACCOUNTS)
+    out = maintenance.trace_feed_entries(feed, entries, accounts, wh)
+    assert_same_rows(rows(out), [("admin", 7, 3, 2, "too_few_tokens", 0), ("Admin", 7, 1, 0, None, 1),
+                                 (None, 7, 1, 0, None, 1), (None, None, 1, 0, None, 1)])
+    assert_same_rows(rows(wh.read("rejected_records")), [(2, bad, "bad_store", "admin", 7), (3, None, "too_few_tokens", "admin", 7)])
