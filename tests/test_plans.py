@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from salesight.operators.cleaning import cleaned_sales
 from salesight.plans import batch
+from salesight.schemas import SALES
 from tests.support import data_dir
 
 
@@ -42,3 +44,15 @@ def test_covariate_lift_pushes_null_filters_to_scans(spark):
     for scan in scans_of(plan, "store_features"):
         read_schema = re.search(r"ReadSchema: struct<(.*)>", scan).group(1)
         assert "markdown1" not in read_schema and "temperature" not in read_schema
+
+
+def sales_plan(spark, report) -> str:
+    """The plan of a report over two sales rows."""
+    rows = [(1, 5, "04/01/2019", 10.0, False), (2, 5, "04/01/2019", 20.0, True)]
+    return formatted_plan(report(spark.createDataFrame(rows, SALES)))
+
+
+def test_cleaning_deals_out_the_sales_once(spark):
+    plan = sales_plan(spark, cleaned_sales)
+    # The other exchange is that of the flags, one row per week and task.
+    assert plan.count("Arguments: hashpartitioning(") == 2
