@@ -131,8 +131,15 @@ def holiday_lift_summary(sales: DataFrame) -> DataFrame:
 
 
 def dept_holiday_lift(sales: DataFrame) -> DataFrame:
-    """Holiday lift per department over chain-wide department-week totals."""
-    return holiday_lift_raw(sales, key="dept").select(
+    """Holiday lift per department over chain-wide department-week totals.
+
+    Where few stores sell in a department, its weeks are almost as many as its rows. Rows
+    are dealt out by department and week before they are summed, so that a task holds its
+    share of the sums and not one for nearly every row of its input.
+    """
+    dealt = (sales.where(F.col("dept").isNotNull()).select("dept", "date", "weekly_sales", "is_holiday")
+             .repartition("dept", "date"))
+    return holiday_lift_raw(dealt, key="dept").select(
         "dept", round_half_up("lift", PERCENT_PLACES).alias("percent_change"))
 
 

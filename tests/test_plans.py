@@ -8,6 +8,7 @@ import re
 import pytest
 
 from salesight.operators.cleaning import cleaned_sales
+from salesight.operators.lift import dept_holiday_lift
 from salesight.plans import batch
 from salesight.schemas import SALES
 from tests.support import data_dir
@@ -52,7 +53,16 @@ def sales_plan(spark, report) -> str:
     return formatted_plan(report(spark.createDataFrame(rows, SALES)))
 
 
+def first_step(plan: str) -> str:
+    """Whether rows are dealt out or grouped first."""
+    return next(step for step in re.findall(r"\n\(\d+\) (\w+)", plan) if step in ("Exchange", "HashAggregate"))
+
+
 def test_cleaning_deals_out_the_sales_once(spark):
     plan = sales_plan(spark, cleaned_sales)
     # The other exchange is that of the flags, one row per week and task.
     assert plan.count("Arguments: hashpartitioning(") == 2
+
+
+def test_department_weeks_are_dealt_out_before_they_are_summed(spark):
+    assert first_step(sales_plan(spark, dept_holiday_lift)) == "Exchange"
