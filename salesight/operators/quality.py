@@ -14,13 +14,18 @@ from ..schemas import SALES
 SALES_COLUMNS = tuple(f.name for f in SALES.fields)
 
 
-def row_copies(sales: DataFrame) -> DataFrame:
-    """Each distinct sales row (NULL equal to NULL) with its number of copies.
+def equal_rows_together(sales: DataFrame) -> DataFrame:
+    """The sales columns, dealt out so that equal rows meet in one task.
 
-    Grouping by the whole row is partially aggregated before the shuffle, so a
-    row loaded many times costs one pre-counted row per input split.
+    Few rows have copies, so grouping each input split first would hold nearly all its rows
+    in memory and spare the shuffle next to nothing.
     """
-    return sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return sales.select(*SALES_COLUMNS).repartition(*SALES_COLUMNS)
+
+
+def row_copies(sales: DataFrame) -> DataFrame:
+    """Each distinct sales row (NULL equal to NULL) with its number of copies."""
+    return equal_rows_together(sales).groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_sales_rows(sales: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def duplicate_sales_rows(sales: DataFrame) -> DataFrame:
 
 def deduplicate_sales(sales: DataFrame) -> DataFrame:
     """Each distinct row once; applying it twice equals applying it once."""
-    return sales.select(*SALES_COLUMNS).distinct()
+    return equal_rows_together(sales).distinct()
 
 
 def sales_quality_report(sales: DataFrame) -> DataFrame:

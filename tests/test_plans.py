@@ -9,6 +9,7 @@ import pytest
 
 from salesight.operators.cleaning import cleaned_sales
 from salesight.operators.lift import dept_holiday_lift
+from salesight.operators.quality import deduplicate_sales, row_copies
 from salesight.plans import batch
 from salesight.schemas import SALES
 from tests.support import data_dir
@@ -66,3 +67,8 @@ def test_cleaning_deals_out_the_sales_once(spark):
 
 def test_department_weeks_are_dealt_out_before_they_are_summed(spark):
     assert first_step(sales_plan(spark, dept_holiday_lift)) == "Exchange"
+
+
+@pytest.mark.parametrize("report", [deduplicate_sales, row_copies])
+def test_equal_rows_meet_before_they_are_grouped(spark, report):
+    assert first_step(sales_plan(spark, report)) == "Exchange"
