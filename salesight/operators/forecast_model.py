@@ -26,6 +26,8 @@ OPEN_WEEKS = 4
 FEATURE_COLUMNS = ("horizon", "level_ratio", "last_ratio", "season_ratio", "temperature", "fuel_price", "cpi",
                    "unemployment", "covariates_missing", "holiday", "week_sin", "week_cos")
 MISSING = -1.0e6
+#: Training rows that one task reads in each boosting round, on average at most.
+TASK_ROWS = 200_000
 
 
 def _origins(sales: DataFrame) -> DataFrame:
@@ -104,6 +106,20 @@ def _pipeline(seed: int):
     ])
 
 
+def spread_rows(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``rows`` in as many partitions as keep each near ``task_rows``; few rows stay where they are.
+
+    The joins before deal out narrow store-weeks, which take many times that space as
+    training rows. Every boosting round reads them all again.
+    """
+    partitions = -(-rows.count() // task_rows)
+    if partitions <= rows.rdd.getNumPartitions():
+        return rows
+    # Sorted, so that a rerun samples the same rows for the trees' splits.
+    keys = ["store", "origin", "horizon"]
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, "label", "last_ratio")
+
+
 def fit_forecast_model(rows: DataFrame, seed: int = 17):
     """Train on rows whose target is observed."""
     return _pipeline(seed).fit(rows.where(F.col("label").isNotNull()))
@@ -140,7 +156,7 @@ def weekly_sales_forecast_model(sales: DataFrame, features: DataFrame, stores: D
     """
     ensure_checkpoint_dir(sales.sparkSession)
     rows = forecast_rows(sales, features, stores).checkpoint()
-    model = fit_forecast_model(rows, seed)
+    model = fit_forecast_model(spread_rows(rows), seed)
     last = rows.agg(F.max("origin")).first()[0]
     latest = (rows.groupBy("store").agg(F.max("origin").alias("origin"))
               .where(F.col("origin") > F.date_sub(F.lit(last), 7 * OPEN_WEEKS)))

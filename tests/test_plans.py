@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from salesight.operators import forecast_model
 from salesight.operators.cleaning import cleaned_sales
 from salesight.operators.lift import dept_holiday_lift
 from salesight.operators.quality import deduplicate_sales, row_copies
@@ -72,3 +73,14 @@ def test_department_weeks_are_dealt_out_before_they_are_summed(spark):
 @pytest.mark.parametrize("report", [deduplicate_sales, row_copies])
 def test_equal_rows_meet_before_they_are_grouped(spark, report):
     assert first_step(sales_plan(spark, report)) == "Exchange"
+
+
+def test_many_training_rows_are_spread_over_tasks(spark):
+    rows = spark.range(0, 4000, numPartitions=1).selectExpr(
+        "id % 50 as store", "date_add(date'2019-01-04', int(id)) as origin", "1 as horizon",
+        "1.0 as label", "double(id) as last_ratio")
+    spread = forecast_model.spread_rows(rows, task_rows=500)
+    held = spread.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(held) == 8 and max(held) < 1000
+    assert sorted(spread.collect()) == sorted(rows.collect())
+    assert forecast_model.spread_rows(rows, task_rows=4000) is rows
