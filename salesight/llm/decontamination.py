@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from salesight.llm.words import WordCodes, gram_codes, plain_words
 #: size is fixed: with more benchmark texts it lets more candidates through, never fewer.
 FILTER_BITS = 1 << 23
 PRINT_SCHEMA = "code long, pos long, length int, before binary, after binary"
+_PRINTS_ARROW = pa.list_(pa.struct([("code", pa.int64()), ("pos", pa.int64()), ("length", pa.int32()),
+                                    ("before", pa.binary()), ("after", pa.binary())]))
 
 
 def winnow(grams: np.ndarray, span: int) -> np.ndarray:
@@ -100,18 +103,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: in
     np.bitwise_or.at(wanted, bits >> 3, np.left_shift(1, bits & 7).astype(np.uint8))
     shared = spark.sparkContext.broadcast(wanted)
 
-    def document_prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def document_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = Fingerprints(window, gram)
         for batch in batches:
             counts, found = [], []
-            for text in batch["text"]:
-                words = plain_words(text)
+            for text in batch.column("text"):
+                words = plain_words(text.as_py())
                 counts.append(len(words))
                 found.append(prints.of(words, 0, lengths, shared.value))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n_words": counts, "prints": [
-                [dict(zip(("code", "pos", "length", "before", "after"), row)) for row in rows] for rows in found]})
+            found = [[dict(zip(("code", "pos", "length", "before", "after"), row)) for row in rows] for rows in found]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(found, _PRINTS_ARROW)],
+                names=["doc_id", "n_words", "prints"])
 
-    found = docs.select("doc_id", "text").mapInPandas(
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         document_prints, f"doc_id long, n_words long, prints array<struct<{PRINT_SCHEMA.replace(' ', ':').replace(',:', ',')}>>")
     # Numbered once written, so that rows with the same doc_id stay apart.
     found = staged(found.withColumn("row", F.monotonically_increasing_id()), "document-prints")

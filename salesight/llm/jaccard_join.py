@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -62,13 +63,14 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
     of a set within a chunk.
     """
     # Odd, so that the remainder also depends on the bits that packing cuts off.
-    buckets = max(8, 4 * docs.rdd.getNumPartitions()) | 1
+    buckets = max(8, 8 * docs.rdd.getNumPartitions()) | 1
     schema = ("chunk long, bucket int, packed binary, counts binary, doc_ids array<long>, versions binary, "
               "sizes binary, keys binary, common binary, common_buckets binary")
     columns = ["chunk", "bucket", "packed", "counts", "doc_ids", "versions", "sizes", "keys", "common", "common_buckets"]
     nothing = (None,) * 6
+    types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), *[pa.binary()] * 5]
 
-    def packed(chunk: int, part: pd.DataFrame, sets: list[np.ndarray]) -> pd.DataFrame:
+    def packed(chunk: int, part: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         """The n-grams of a chunk's documents by bucket, and a row that describes them."""
         keys, held, seen = [], [np.empty((2, 0), np.uint64)], set()
         for place, grams in enumerate(sets):
@@ -94,20 +96,21 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
         # The entries that ``counts`` belongs to come last.
         rows = [(chunk, b, single[a:e].tobytes() + heads[c:d].tobytes(), counts[c:d].tobytes(), *nothing)
                 for b, (a, e, c, d) in enumerate(zip([0, *ends], ends, [0, *head_ends], head_ends)) if e > a or d > c]
-        rows.append((chunk, chunk % buckets, None, None, part["doc_id"].tolist(),
-                     part["version"].to_numpy(np.int64).tobytes(), np.array([len(g) for g in sets], np.int64).tobytes(),
+        rows.append((chunk, chunk % buckets, None, None, part.column("doc_id").to_pylist(),
+                     part.column("version").to_numpy().tobytes(), np.array([len(g) for g in sets], np.int64).tobytes(),
                      b"".join(keys), packed[common].tobytes(), bucket[common].astype(np.uint32).tobytes()))
-        return pd.DataFrame(rows, columns=columns)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=columns)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, chunk = WordCodes(), TaskContext.get().partitionId() << 24
         for batch in batches:
             start, sets, total = 0, [], 0
-            for end, text in enumerate(batch["text"], 1):
-                sets.append(gram_set(text, n, codes))
+            # One text at a time becomes a Python string: a batch may hold thousands of long ones.
+            for end, text in enumerate(batch.column("text"), 1):
+                sets.append(gram_set(text.as_py(), n, codes))
                 total += len(sets[-1])
-                if len(sets) == CHUNK_ROWS or total >= CHUNK_GRAMS or end == len(batch):
-                    yield packed(chunk, batch.iloc[start:end], sets)
+                if len(sets) == CHUNK_ROWS or total >= CHUNK_GRAMS or end == batch.num_rows:
+                    yield packed(chunk, batch.slice(start, end - start), sets)
                     start, sets, total, chunk = end, [], 0, chunk + 1
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
@@ -163,7 +166,7 @@ def _repeated_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
                              "version": np.frombuffer(described["versions"], np.int64), "size": sizes, "key": keys, "grams": [
             grams[a:b].tobytes() if ok and b > a else None for a, b, ok in zip(starts, ends, possible)]})
 
-    packed = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).mapInPandas(pack, schema)
+    packed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version")).mapInArrow(pack, schema)
     counted = packed.groupBy("bucket").applyInPandas(count, schema)
     return counted.groupBy("chunk").applyInPandas(order, "doc_id long, version long, size long, key binary, grams binary")
 

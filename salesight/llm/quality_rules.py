@@ -27,6 +27,8 @@ MAX_REPEAT_SHARE = 0.5
 BAD_PER_GOOD = 19
 #: Share of the good labelled rows that a limit may cost, as some are mislabelled.
 MAX_GOOD_SHARE = 0.001
+#: Rows of a batch of whole texts that are returned at a time.
+RETURNED_ROWS = 1000
 #: A limit counts if chance would refuse so purely bad rows once in so many cases at most.
 CHANCE = 10_000
 
@@ -195,13 +197,16 @@ def refusal_limit(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, spare:
 
 def measured_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``counts`` and ``shares`` (see ``rule_statistics``) of each row."""
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            both = [rule_statistics(text, codes) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "counts": [b[0] for b in both], "shares": [b[1] for b in both]})
+            # One text at a time becomes a Python string: a batch may hold thousands of long ones.
+            both = [rule_statistics(text.as_py(), codes) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([b[0] for b in both], pa.list_(pa.int64())),
+                 pa.array([b[1] for b in both], pa.list_(pa.float64()))], names=["doc_id", "counts", "shares"])
 
-    return staged(docs.select("doc_id", "text").mapInPandas(
+    return staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         measure, "doc_id long, counts array<long>, shares array<double>"), "rule-statistics")
 
 
@@ -251,9 +256,11 @@ def accepted_documents(docs: DataFrame, labels: DataFrame, sample_size: int = 40
         codes = WordCodes()
         for batch in batches:
             if batch.num_rows:
-                both = [rule_statistics(text, codes) for text in batch.column("text").to_pylist()]
+                both = [rule_statistics(text.as_py(), codes) for text in batch.column("text")]
                 failed, anomaly = _judged(np.array([b[0] for b in both]), np.array([b[1] for b in both]), fitted)
-                yield batch.filter(pa.array(~failed & (anomaly <= 1)))
+                kept = ~failed & (anomaly <= 1)
+                for start in range(0, len(kept), RETURNED_ROWS):
+                    yield batch.slice(start, RETURNED_ROWS).filter(pa.array(kept[start:start + RETURNED_ROWS]))
 
     return docs.mapInArrow(accept, docs.schema)
 

@@ -347,3 +347,10 @@ def test_pipeline_keeps_columns_until_the_tokens(spark):
         docs = stage(spark, docs, folder)
         assert docs.columns == (documents.columns if name != "tokens" else ["doc_id", "start", "n_tokens", "ids_crc32"])
     assert 0 < corpus_pipeline.run(spark, folder).count() < 2 * documents.count()
+
+
+def test_whole_texts_are_not_turned_into_frames(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id int, text string")
+    jaccard_join._repeated_grams(docs, 5, 80).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "MapInPandas" not in plan
